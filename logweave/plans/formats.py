@@ -71,6 +71,8 @@ def read_proxy_log_with_headers(lines: DataFrame, layout: Layout,
                                 keep=keep, template_col=template_col, on_error=on_error)
     if columns is not None:
         extra = [template_col] if template_col else []
+        if on_error == "keep":
+            extra += ["fits"]
         parsed = parsed.select(*keep, *extra, *columns)
     return unique_lines(parsed)
 

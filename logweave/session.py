@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
