@@ -5,10 +5,11 @@ fields. A line fits when every literal is found in order; each field ends at
 the *first* later occurrence of the literal after it, and the last field
 takes the rest of the line. Quotes and backslashes carry no meaning.
 
-Matching is compiled into a chain of Spark ``locate``/``substring``
-expressions: one forward search per literal, evaluated in the JVM inside
-whole-stage code generation, with no regular expression backtracking and no
-Python per row.
+Matching compiles to Spark's built-in regular-expression functions with
+atomic lazy groups ``(?>.*?LITERAL)``: each group stops at the first
+occurrence of its literal and never retries a later one, which is exactly
+the first-occurrence rule, in one linear pass per expression, evaluated in
+the JVM with no Python per row.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 _SIGILS = "%$"
 _NAME_CHARS = frozenset(string.ascii_letters + string.digits + "_<>")
-_REST = 1 << 30  # substring length meaning "to the end of the line"
 
 
 @dataclass(frozen=True)
@@ -107,22 +107,40 @@ class Template:
             parts.append(".*" + _java_quote(self.closing) + "\\z")
         return "".join(parts)
 
+    def field_regex(self, i: int) -> str:
+        """A regular expression whose group 1 is the i-th field occurrence.
+
+        It spells the template up to that field only, so extracting an early
+        field never scans the rest of the line.
+        """
+        head = ["(?s)\\A", _java_quote(self.prefix)]
+        for lit in self.literals[:i]:
+            if lit:
+                head.append("(?>.*?" + _java_quote(lit) + ")")
+        last = len(self.fields) - 1
+        if i < last:
+            head.append("(?>(.*?)" + _java_quote(self.literals[i]) + ")")
+        elif self.closing:
+            head.append("(.*)" + _java_quote(self.closing) + "\\z")
+        else:
+            head.append("(.*)")
+        return "".join(head)
+
     def bind(self, df: DataFrame, text: Column, tag: str, when: Column | None = None,
              materialize_fits: bool = False):
-        """Add hidden columns for matching ``text`` against the template.
+        """Matching columns for ``text`` against the template.
 
         Returns (df, fits, values): ``fits`` is a non-null boolean Column and
-        ``values[i]`` the text of the i-th field occurrence. Values are only
-        meaningful where ``fits`` holds; with ``materialize_fits`` the fit
-        flag becomes a hidden column and values are null elsewhere. ``when``
-        restricts matching to rows where it holds (other rows do not fit and
-        cost one check). Hidden columns are named ``__{tag}_*``; remove them
-        with :func:`drop_hidden`.
-
-        Positions are a chain of ``locate`` calls, each referring to the
-        previous position exactly once, so Catalyst may inline the chain
-        without duplicating work exponentially; the fit test is a single
-        regular-expression match.
+        ``values[i]`` the text of the i-th field occurrence, meaningful only
+        where ``fits`` holds. With ``materialize_fits`` the fit flag becomes a
+        hidden column and values are null elsewhere. ``when`` restricts
+        matching to rows where it holds (other rows do not fit and cost one
+        check). The trimmed text is a hidden column ``__{tag}_t``; remove
+        hidden columns with :func:`drop_hidden`.
+
+        Each value is an independent ``regexp_extract`` of the template
+        prefix up to its field, so Catalyst drops the work for every field a
+        query does not use.
         """
         t_name = f"__{tag}_t"
         df = df.withColumn(t_name, text if when is None else F.when(when, text))
@@ -131,33 +149,7 @@ class Template:
         if materialize_fits:
             df = df.withColumn(f"__{tag}_fit", fits)
             fits = F.col(f"__{tag}_fit")
-        # starts[i]: 1-based start of field i. A null text yields null
-        # positions, so unselected rows do no searching.
-        starts: list[str] = []
-        name = f"__{tag}_s0"
-        df = df.withColumn(name, F.when(t.isNotNull(), F.lit(len(self.prefix) + 1)))
-        starts.append(name)
-        inner = len(self.fields) - 1
-        for i in range(inner):
-            lit = self.literals[i]
-            name = f"__{tag}_s{i + 1}"
-            if lit == "":
-                df = df.withColumn(name, F.col(starts[-1]))
-            else:
-                found = F.call_function("locate", F.lit(lit), t, F.col(starts[-1]))
-                df = df.withColumn(name, found + F.lit(len(lit)))
-            starts.append(name)
-        values: list[Column] = []
-        for i in range(inner):
-            s_i, s_next = F.col(starts[i]), F.col(starts[i + 1])
-            length = s_next - F.lit(len(self.literals[i])) - s_i
-            values.append(F.substring(t, s_i, length))
-        last_start = F.col(starts[-1])
-        if self.closing:
-            last_len = F.length(t) - F.lit(len(self.closing)) + 1 - last_start
-            values.append(F.substring(t, last_start, last_len))
-        else:
-            values.append(F.substring(t, last_start, F.lit(_REST)))
+        values = [F.regexp_extract(t, self.field_regex(i), 1) for i in range(len(self.fields))]
         if materialize_fits:
             values = [F.when(fits, v) for v in values]
         return df, fits, values

@@ -11,6 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               spread: bool = True) -> DataFrame:
+    """Read table ``name`` (``<tables_dir>/<name>.parquet``).
+
+    Parquet splits no finer than a row group, so a small table written as
+    one row group scans in a single task and every per-line step after it
+    (trimming, template matching) runs on one core. With ``spread``, a scan
+    that yields fewer partitions than the session's default parallelism is
+    redistributed round-robin right after reading; Catalyst still prunes
+    columns below the exchange. Large inputs, which split into many
+    partitions on their own, are left untouched.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
