@@ -21,7 +21,7 @@ from logweave.sources.tables import read_table
 
 
 def layout(spark: SparkSession, tables_dir: str, name: str) -> Layout:
-    return load_layouts(read_table(spark, tables_dir, "layouts"))[name]
+    return load_layouts(read_table(spark, tables_dir, "layouts", spread=False))[name]
 
 
 def _proxy(spark, d):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,12 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     (trimming, template matching) runs on one core. With ``spread``, a scan
     that yields fewer partitions than the session's default parallelism is
     redistributed round-robin right after reading; Catalyst still prunes
-    columns below the exchange. Large inputs, which split into many
-    partitions on their own, are left untouched.
+    columns below the exchange. The redistributed rows are counted as an
+    observed metric (``rows_read``); Spark does not push filters below that
+    node, so per-line filters such as template matching also run on the
+    spread side. Large inputs, which split into many partitions on their
+    own, are left untouched.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+            metric = f"{name}_read_{uuid.uuid4().hex[:8]}"
+            df = df.repartition(target).observe(metric, F.count(F.lit(1)).alias("rows_read"))
     return df
