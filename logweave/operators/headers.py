@@ -90,7 +90,8 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
         raise ValueError(f"default template {default!r} is malformed")
 
     data = lines.filter(~is_comment(F.col(line)) & (java_trim(F.col(line)) != ""))
-    data = data.select(*keep, line)
+    carried = list(dict.fromkeys(["file_path", "line_no", *keep]))
+    data = data.select(*carried, line)
     if len(texts) > 1:
         tid_expr = F.lit(0)
         for k in range(len(texts) - 1, 0, -1):
@@ -102,7 +103,7 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
             & (F.col("__h_end").isNull() | (F.col("line_no") < F.col("__h_end")))
         )
         data = data.join(intervals, cond, "left").select(
-            *keep, line, F.coalesce(F.col("__h_tid"), F.lit(0)).alias("__tid")
+            *carried, line, F.coalesce(F.col("__h_tid"), F.lit(0)).alias("__tid")
         )
     else:
         data = data.withColumn("__tid", F.lit(0))

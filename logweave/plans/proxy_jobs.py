@@ -170,16 +170,20 @@ def late_proxy_lines(lines: DataFrame, layout: Layout, max_delay_seconds: int =
     )
 
 
-def approx_distinct_clients_by_url(lines: DataFrame, layout: Layout, rsd: float = 0.02) -> DataFrame:
-    """Per url: exact line count and a HyperLogLog++ estimate of distinct clients.
-
-    ``rsd`` is the relative standard deviation of the estimate; the sketch
-    has a fixed size per url, so memory does not grow with the clients.
+def approx_distinct_clients_by_url(lines: DataFrame, layout: Layout, lg_config_k: int = 12) -> DataFrame:
+    """Per url: exact line count and a HyperLogLog estimate of distinct clients.
+
+    Uses the DataSketches HLL aggregate: small groups keep exact coupon
+    lists (so a url with a handful of clients is counted exactly), large
+    ones switch to 2**lg_config_k registers (relative error about 1.6% at
+    12). Sketches are bounded in size and merge across partitions, so a hot
+    url never gathers its clients in one place.
     """
     requests = read_proxy_log(lines, layout, ["url", "client"])
     return requests.groupBy("url").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("client", rsd).cast("double").alias("clients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_config_k)).cast("double")
+        .alias("clients_estimate"),
     )
 
 
