@@ -255,3 +255,35 @@ def referer_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_jobs.client_traffic_clusters(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
+
+
+# -- loads into typed tables ---------------------------------------------------------------
+# Each call loads into a new folder under the session's checkpoint folder
+# and returns the loaded table.
+
+def ingest_proxy_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logweave.plans import ingest_jobs
+    from logweave.session import scratch_dir
+
+    out = scratch_dir(spark, "proxy-requests")
+    ingest_jobs.ingest_proxy_log(*_proxy(spark, tables_dir), f"{out}/table", f"{out}/quarantine")
+    return ingest_jobs.read_request_table(spark, f"{out}/table", ingest_jobs.PROXY_TABLE_COLUMNS)
+
+
+def ingest_web_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logweave.plans import ingest_jobs
+    from logweave.session import scratch_dir
+
+    out = scratch_dir(spark, "web-requests")
+    ingest_jobs.ingest_web_log(*_web(spark, tables_dir), f"{out}/table", f"{out}/quarantine")
+    return ingest_jobs.read_request_table(spark, f"{out}/table", ingest_jobs.WEB_TABLE_COLUMNS)
+
+
+def ingest_flow_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from logweave.plans import ingest_jobs
+    from logweave.session import scratch_dir
+    from logweave.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, scratch_dir(spark, "flow-counters"))
+    ingest_jobs.ingest_flow_counters(*_flow(spark, tables_dir), table, version=1)
+    return table.read()

@@ -409,3 +409,13 @@ SELECT h.file_path, h.line_no, h.template,
      AND (h.next_line_no IS NULL OR u.line_no < h.next_line_no)
      AND NOT starts_with(u.line, '#') AND {_TRIM.format(col="u.line")} <> '') AS data_lines
 FROM h"""
+
+# -- loads ----------------------------------------------------------------------------------
+
+INGEST_WEB_LOG = _with(WEB_REQUESTS) + f"""
+SELECT file_path, line_no, received_at, {", ".join(WEB_FIELDS)},
+  {_TIME.format(col="time_local")} AS event_time
+FROM web_lines_requests"""
+
+INGEST_FLOW_COUNTERS = _with(FLOW_LINES) + """
+SELECT file_path, modified_at, line_no, channel, flow, post_flow, visit FROM flow_counters"""
