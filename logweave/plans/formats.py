@@ -72,7 +72,7 @@ def read_proxy_log_with_headers(lines: DataFrame, layout: Layout,
     if columns is not None:
         extra = [template_col] if template_col else []
         if on_error == "keep":
-            extra += ["fits"]
+            extra += ["fits", "line"]
         parsed = parsed.select(*keep, *extra, *columns)
     return unique_lines(parsed)
 

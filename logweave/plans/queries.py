@@ -287,3 +287,11 @@ def ingest_flow_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = VersionedTable(spark, scratch_dir(spark, "flow-counters"))
     ingest_jobs.ingest_flow_counters(*_flow(spark, tables_dir), table, version=1)
     return table.read()
+
+
+def incremental_bytes_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-URL totals merged from the proxy log in four arrival-ordered batches."""
+    from logweave.session import scratch_dir
+    from logweave.streaming.url_totals import incremental_bytes_by_url as job
+
+    return job(*_proxy(spark, tables_dir), scratch_dir(spark, "url-totals"), batches=4)

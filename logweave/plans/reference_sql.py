@@ -419,3 +419,6 @@ FROM web_lines_requests"""
 
 INGEST_FLOW_COUNTERS = _with(FLOW_LINES) + """
 SELECT file_path, modified_at, line_no, channel, flow, post_flow, visit FROM flow_counters"""
+
+INCREMENTAL_BYTES_BY_URL = _with(PROXY_REQUESTS) + """
+SELECT url, CAST(sum(bytes) AS BIGINT) AS bytes, count(*) AS lines FROM proxy_lines_requests GROUP BY url"""
