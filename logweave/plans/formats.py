@@ -73,7 +73,12 @@ def read_proxy_log_with_headers(lines: DataFrame, layout: Layout,
         extra = [template_col] if template_col else []
         if on_error == "keep":
             extra += ["fits", "line"]
-        parsed = parsed.select(*keep, *extra, *columns)
+        measures = {PROXY_NAMES.get(m, m) for m in layout.measures}
+        present = set(parsed.columns)
+        cols = [F.col(c) if c in present
+                else F.lit(None).cast("long" if c in measures else "string").alias(c)
+                for c in columns]
+        parsed = parsed.select(*keep, *extra, *cols)
     return unique_lines(parsed)
 
 
