@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from logweave.functions.measures import parse_long
 from logweave.functions.template import Template
 from logweave.functions.text import header_template, is_comment, is_header, java_trim
+from logweave.sources.tables import spread_small
 
 DEFAULT_MAX_TEMPLATES = 256
 
@@ -91,7 +92,7 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
 
     data = lines.filter(~is_comment(F.col(line)) & (java_trim(F.col(line)) != ""))
     carried = list(dict.fromkeys(["file_path", "line_no", *keep]))
-    data = data.select(*carried, line)
+    data = spread_small(data.select(*carried, line), "parse")
     if len(texts) > 1:
         tid_expr = F.lit(0)
         for k in range(len(texts) - 1, 0, -1):

@@ -20,8 +20,15 @@ from logweave.plans.lookups import current_client_directory as _current_director
 from logweave.sources.tables import read_table
 
 
+_LAYOUTS: dict[tuple[str, str], dict[str, Layout]] = {}
+
+
 def layout(spark: SparkSession, tables_dir: str, name: str) -> Layout:
-    return load_layouts(read_table(spark, tables_dir, "layouts", spread=False))[name]
+    """A layout from the tables' ``layouts`` list (read once per session and folder)."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = load_layouts(read_table(spark, tables_dir, "layouts"))
+    return _LAYOUTS[key][name]
 
 
 def _proxy(spark, d):

@@ -13,25 +13,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               spread: bool = True) -> DataFrame:
-    """Read table ``name`` (``<tables_dir>/<name>.parquet``).
-
-    Parquet splits no finer than a row group, so a small table written as
-    one row group scans in a single task and every per-line step after it
-    (trimming, template matching) runs on one core. With ``spread``, a scan
-    that yields fewer partitions than the session's default parallelism is
-    redistributed round-robin right after reading; Catalyst still prunes
-    columns below the exchange. The redistributed rows are counted as an
-    observed metric (``rows_read``); Spark does not push filters below that
-    node, so per-line filters such as template matching also run on the
-    spread side. Large inputs, which split into many partitions on their
-    own, are left untouched.
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` (``<tables_dir>/<name>.parquet``)."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_small(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Spread a DataFrame that arrives in fewer partitions than there are cores.
+
+    Parquet splits no finer than a row group, so a small table stored as one
+    row group scans in a single task and every per-line step after it runs
+    on one core. Such input is redistributed round-robin; large inputs,
+    which split into many partitions on their own, pass through untouched.
+    The spread rows are counted as an observed metric (``rows_spread``);
+    Spark does not push filters below that node, so the per-line work that
+    follows (template matching) runs on the spread side, while filters
+    placed before this call still run at the scan.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            metric = f"{name}_read_{uuid.uuid4().hex[:8]}"
-            df = df.repartition(target).observe(metric, F.count(F.lit(1)).alias("rows_read"))
-    return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    metric = f"{label}_spread_{uuid.uuid4().hex[:8]}"
+    return df.repartition(target).observe(metric, F.count(F.lit(1)).alias("rows_spread"))
