@@ -25,6 +25,14 @@ from logweave.sources.raw_lines import data_lines, drop_comments, unique_lines
 LINE_KEY = ["file_path", "line_no"]
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder (used twice later)."""
+    from logweave.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def bytes_by_url(lines: DataFrame, layout: Layout) -> DataFrame:
     """Total reply bytes per requested URL: (url, bytes).
 
@@ -136,11 +144,12 @@ def match_template_job(lines: DataFrame, layout: Layout) -> DataFrame:
 def heavy_clients(lines: DataFrame, layout: Layout, min_share: float = 0.01) -> DataFrame:
     """Clients making at least ``min_share`` of all fitting requests, with their share.
 
-    The total is a scalar subquery, evaluated once and inlined as a value.
+    Per-client counts are computed once and checkpointed; the total is a
+    scalar subquery over them, so the log is parsed in a single pass.
     """
     requests = read_proxy_log(lines, layout, ["client"])
-    per_client = requests.groupBy("client").agg(F.count(F.lit(1)).alias("lines"))
-    total = requests.agg(F.count(F.lit(1))).scalar()
+    per_client = _saved(requests.groupBy("client").agg(F.count(F.lit(1)).alias("lines")))
+    total = per_client.agg(F.sum("lines")).scalar()
     share = F.col("lines") / total
     return per_client.select("client", "lines", share.alias("share")).filter(
         F.col("share") >= F.lit(min_share))
@@ -195,8 +204,8 @@ def approx_heavy_urls(lines: DataFrame, layout: Layout, threshold: float = 0.005
     allows; the total is a scalar subquery.
     """
     requests = read_proxy_log(lines, layout, ["url"])
-    per_url = requests.groupBy("url").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = requests.agg(F.count(F.lit(1))).scalar()
+    per_url = _saved(requests.groupBy("url").agg(F.count(F.lit(1)).alias("lines_estimate")))
+    total = per_url.agg(F.sum("lines_estimate")).scalar()
     return per_url.filter(F.col("lines_estimate") >= total * F.lit(threshold))
 
 

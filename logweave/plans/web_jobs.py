@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import parse_log_time, utc_floor
@@ -90,24 +90,40 @@ def approx_web_bytes_quantiles_by_host(lines: DataFrame, layout: Layout,
     )
 
 
-def client_sessions(lines: DataFrame, layout: Layout, gap_seconds: int = 1800) -> DataFrame:
+def client_sessions(lines: DataFrame, layout: Layout, gap_seconds: int = 1800,
+                    bucket_seconds: int = 3600) -> DataFrame:
     """Per client, requests split into sessions at gaps over ``gap_seconds``.
 
-    Built on Spark's session windows: a session grows while each request
-    comes within the gap of the previous one. Output per session: client,
-    session_start and session_end (first and last request time), requests
-    and bytes. Lines whose time does not read are left out.
+    Output per session: client, session_start and session_end (first and
+    last request time), requests and bytes. Lines whose time does not read
+    are left out.
+
+    Two levels, so a client with a large share of all requests never lands
+    in one task: sessions are first cut inside each (client, hour) bucket
+    with a window over that bucket's requests; then the much smaller table
+    of bucket sessions is ordered per client and neighbours closer than the
+    gap are merged, which joins sessions that cross bucket boundaries.
     """
     requests = read_web_log(lines, layout, ["client", "time_local", "bytes"])
     timed = requests.select("client", parse_log_time(F.col("time_local")).alias("event_time"), "bytes") \
         .filter(F.col("event_time").isNotNull())
-    # A session window spans [first, last + gap); a request exactly `gap`
-    # after the previous one starts a new window in Spark, so widen the gap
-    # by one microsecond to make "more than gap" the only split condition.
-    gap = F.lit(f"{gap_seconds} seconds 1 microsecond")
-    return timed.groupBy("client", F.session_window("event_time", gap)).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
+    micros = F.unix_micros("event_time")
+    gap = F.lit(gap_seconds * 1_000_000)
+    timed = timed.withColumn("__bucket", F.floor(F.unix_seconds("event_time") / bucket_seconds))
+    w = Window.partitionBy("client", "__bucket").orderBy("event_time")
+    starts = F.when(F.lag(micros).over(w).isNull() | (micros - F.lag(micros).over(w) > gap), 1).otherwise(0)
+    local = timed.withColumn("__new", starts).withColumn("__sid", F.sum("__new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = local.groupBy("client", "__bucket", "__sid").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("bytes"),
-    ).drop("session_window")
+        F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("bytes"))
+    w2 = Window.partitionBy("client").orderBy("session_start")
+    prev_end = F.lag(F.unix_micros("session_end")).over(w2)
+    joins = F.when(prev_end.isNull() | (F.unix_micros("session_start") - prev_end > gap), 1).otherwise(0)
+    merged = pieces.withColumn("__new", joins).withColumn("__gid", F.sum("__new").over(
+        w2.rowsBetween(Window.unboundedPreceding, 0)))
+    return merged.groupBy("client", "__gid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+    ).drop("__gid")
