@@ -35,7 +35,7 @@ def header_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return (
         lines.filter(is_header(F.col(line)))
         .select("file_path", "line_no", header_template(F.col(line)).alias("template"))
-        .dropDuplicates(["file_path", "line_no"])
+        .distinct()
     )
 
 

@@ -23,3 +23,20 @@ def current_client_directory(client_hosts: DataFrame) -> DataFrame:
 def bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def upsert_client_directory(records: DataFrame, directory, version: int) -> DataFrame:
+    """Merge inventory records into a stored directory as ``version``.
+
+    ``directory`` is a :class:`logweave.sources.versioned.VersionedTable`.
+    Stored and incoming records compete per address by the same rule as
+    :func:`current_client_directory`, so an incoming record older than the
+    stored one never replaces it, and re-applying a version is harmless.
+    """
+    columns = ["address", *DIRECTORY_COLUMNS]
+    previous = directory.read(directory.latest(before=version))
+    rows = records.select(*columns)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*columns))
+    directory.write(current_client_directory(rows).select(*columns), version)
+    return directory.read(version)

@@ -25,3 +25,20 @@ def test_no_python_in_any_batch_plan(spark, small_tables):
                  "bytes_by_url_with_headers", "client_sessions", "bad_line_report"]:
         plan = _plan(getattr(queries, name)(spark, small_tables))
         assert "EvalPython" not in plan, name
+
+
+def test_header_layouts_do_not_shuffle_lines_by_file(spark, data_root):
+    df = queries.bytes_by_url_with_headers(spark, os.path.join(data_root, "sf0.1"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The per-file layout ranges are small: AQE broadcasts them instead of
+    # repartitioning every data line by file_path.
+    assert "BroadcastHashJoin" in plan
+    assert "LeftOuter" in plan
+
+
+def test_sessions_never_window_over_a_whole_client(spark, small_tables):
+    df = queries.client_sessions(spark, small_tables)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "MergingSessions" not in plan
+    assert "hashpartitioning(client" in plan and "__bucket" in plan
