@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.text import header_template, is_comment, is_header, java_trim
+from logweave.functions.text import is_comment, is_header, java_trim
 from logweave.operators.headers import header_lines, layout_intervals
 from logweave.plans.formats import read_proxy_log_with_headers
 from logweave.plans.layouts import Layout
@@ -88,5 +88,3 @@ def layout_changes_by_file(lines: DataFrame) -> DataFrame:
     ).select(*LINE_KEY, "template",
              F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"))
 
-
-__all__ = ["bad_line_report", "layout_changes_by_file", "redelivered_lines", "header_template"]

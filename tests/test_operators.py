@@ -11,6 +11,7 @@ from logweave.operators.transforms import accumulate_measure, add_measures, key_
 from logweave.sources.raw_lines import explode_lines, latest_versions
 
 
+# Lines, hosts and addresses below are made up for the tests.
 def lines(spark, *values):
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "line_no long, line string")
 

@@ -10,6 +10,7 @@ WEB = Layout("web", "template", '$remote_addr [$time_local] "$http_host" $body_b
 
 
 def test_sessions_cross_bucket_boundaries(spark):
+    # Made-up requests; "[not a time]" is a deliberately unreadable time.
     times = ["00:50:00", "01:10:00", "01:40:00", "02:10:01", "03:59:59", "04:00:01"]
     rows = [("w", i + 1, f'c1 [02/Mar/2026:{t} +0000] "h" {i + 1}') for i, t in enumerate(times)]
     rows.append(("w", 10, 'c2 [02/Mar/2026:05:30:00 +0100] "h" 100'))  # 04:30 UTC

@@ -26,6 +26,7 @@ def test_malformed_templates_raise(text):
         Template.parse(text)
 
 
+# Lines and templates below are made up for the tests.
 def rows(spark, *lines):
     return spark.createDataFrame([(i + 1, line) for i, line in enumerate(lines)], "line_no long, line string")
 
