@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: UTC session time, AQE with partition coalescing
-# and skew-join splitting, and Arrow for the few pandas-backed steps.
+# and skew-join splitting, Arrow for Python-side conversions, and a
+# disk-backed state store for streaming de-duplication.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication state can hold one key per line ever seen.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
