@@ -325,9 +325,9 @@ PROXY_ACCESS_TEMPLATE = ('%>a %ui %un [%tl] "%rm %ru HTTP/%rv" %Hs %<st "%{Refer
                          '"%{User-Agent}>h" %tr %<sb "%{Content-Length}<h" "%{Range}>h" %Ss %Sh %rb '
                          '%<a %hc_tag %lp %drs Via:"%{Via}>h" %lcse %reqid %{X-Request-Id}>h')
 
-HEADER_LINES = f"""proxy_unique AS (SELECT DISTINCT file_path, line_no, line FROM proxy_lines),
+HEADER_LINES = f"""proxy_unique AS (SELECT DISTINCT file_path, line_no, received_at, line FROM proxy_lines),
 proxy_in_force AS (
-  SELECT file_path, line_no, line,
+  SELECT file_path, line_no, received_at, line,
     coalesce(last_value(CASE WHEN starts_with(line, '#Fields: ')
                              THEN {_TRIM.format(col="substr(line, 10)")} END IGNORE NULLS)
                OVER (PARTITION BY file_path ORDER BY line_no
@@ -336,7 +336,7 @@ proxy_in_force AS (
   FROM proxy_unique
 ),
 proxy_header_data AS (
-  SELECT file_path, line_no, template, {_TRIM.format(col="line")} AS t
+  SELECT file_path, line_no, received_at, template, {_TRIM.format(col="line")} AS t
   FROM proxy_in_force WHERE NOT starts_with(line, '#') AND {_TRIM.format(col="line")} <> ''
 ),
 proxy_header_parsed AS (
@@ -422,3 +422,32 @@ SELECT file_path, modified_at, line_no, channel, flow, post_flow, visit FROM flo
 
 INCREMENTAL_BYTES_BY_URL = _with(PROXY_REQUESTS) + """
 SELECT url, CAST(sum(bytes) AS BIGINT) AS bytes, count(*) AS lines FROM proxy_lines_requests GROUP BY url"""
+
+
+# Fields of the two other proxy layouts, in template order.
+_PROXY_SHORT_FIELDS = ["bytes", "client", "url"]
+_PROXY_STATUS_FIELDS = ["client", "url", "status", "bytes"]
+
+
+def _typed_proxy_select(template: str, pattern: str, fields: list[str]) -> str:
+    names = ", ".join(f"'{f}'" for f in fields)
+    cols = []
+    for f in PROXY_FIELDS:
+        if f not in fields:
+            cols.append(("CAST(NULL AS BIGINT)" if f == "bytes" else "CAST(NULL AS VARCHAR)") + f" AS {f}")
+        elif f == "bytes":
+            cols.append(measure("g.bytes") + " AS bytes")
+        else:
+            cols.append(f"g.{f} AS {f}")
+    event = (_TIME.format(col="g.time_local") if "time_local" in fields
+             else "CAST(NULL AS TIMESTAMPTZ)") + " AS event_time"
+    return f"""SELECT file_path, line_no, received_at, template, {", ".join(cols)}, {event}
+FROM (SELECT *, regexp_extract(t, '{pattern}', [{names}]) AS g FROM proxy_header_data
+      WHERE template = '{template}' AND regexp_matches(t, '{pattern}'))"""
+
+
+INGEST_PROXY_LOG = _with(HEADER_LINES) + "\nUNION ALL\n".join([
+    _typed_proxy_select(PROXY_ACCESS_TEMPLATE, PROXY_PATTERN, PROXY_FIELDS),
+    _typed_proxy_select("%<st %>a %ru", PROXY_SHORT_PATTERN, _PROXY_SHORT_FIELDS),
+    _typed_proxy_select("%>a %ru %Hs %<st", PROXY_STATUS_PATTERN, _PROXY_STATUS_FIELDS),
+])
