@@ -31,15 +31,19 @@ def _walk(links: DataFrame, entries: DataFrame, max_depth: int | None = None) ->
     """Breadth-first levels from the entries: (url, depth, entry_page).
 
     entry_page is the smallest entry text among those reaching the url at
-    its depth.
+    its depth. Each level is checkpointed once on its own; the set reached
+    so far is the union of the levels, so every node is written once.
     """
     spark = entries.sparkSession
     checkpoint_root(spark)
     links = links.checkpoint()
     frontier = entries.select("url", F.col("url").alias("entry_page")).checkpoint()
-    reached = frontier.select("url", F.lit(0).alias("depth"), "entry_page")
+    levels = [frontier.select("url", F.lit(0).alias("depth"), "entry_page")]
     depth = 0
     while max_depth is None or depth < max_depth:
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
         step = frontier.join(links, frontier.url == links.src).select(
             F.col("dst").alias("url"), "entry_page")
         step = step.groupBy("url").agg(F.min("entry_page").alias("entry_page"))
@@ -47,10 +51,12 @@ def _walk(links: DataFrame, entries: DataFrame, max_depth: int | None = None) ->
         if step.isEmpty():
             break
         depth += 1
-        reached = reached.unionByName(
-            step.select("url", F.lit(depth).alias("depth"), "entry_page")).checkpoint()
+        levels.append(step.select("url", F.lit(depth).alias("depth"), "entry_page"))
         frontier = step
-    return reached
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
 
 
 def url_click_depth(lines: DataFrame, layout: Layout) -> DataFrame:

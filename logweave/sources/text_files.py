@@ -43,16 +43,21 @@ def _reader(spark: SparkSession, root: str, pattern: str | None):
     return reader, os.path.join(root, pattern)
 
 
-def scan_lines(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, pattern: str | None = None,
+               numbered: bool = True) -> DataFrame:
     """Read text log files under ``root`` as (file_path, line_no, value).
 
     ``pattern`` is a glob relative to ``root``; without one every file below
     ``root`` is read. Files ending in .gz are decompressed. Lines end at
     '\\n' only, so a '\\r' before it stays in the value. file_path is
-    relative to ``root``; line_no is 1-based.
+    relative to ``root``; line_no is 1-based. Numbering reads every split
+    twice (once to count its lines); with ``numbered=False`` the result is
+    (file_path, value) from a single read.
     """
     reader, paths = _reader(spark, root, pattern)
     raw = reader.option("lineSep", "\n").text(paths)
+    if not numbered:
+        return raw.select(relative_path(spark, root).alias("file_path"), "value")
     tagged = raw.select(
         relative_path(spark, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("__split"),

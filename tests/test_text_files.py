@@ -40,3 +40,10 @@ def test_whole_files_keep_exact_content(spark, tmp_path):
     _write(root, "n1/f2.ngFlow", b"b 4 5 6")
     got = sorted(tuple(r) for r in scan_files(spark, root).collect())
     assert got == [("n1/f1.ngFlow", "# c\r\na 1 2 3\r\n"), ("n1/f2.ngFlow", "b 4 5 6")]
+
+
+def test_unnumbered_scan_reads_values_once(spark, tmp_path):
+    root = str(tmp_path / "logs")
+    _write(root, "a/x.log", b"one\ntwo\n")
+    got = sorted(tuple(r) for r in scan_lines(spark, root, numbered=False).collect())
+    assert got == [("a/x.log", "one"), ("a/x.log", "two")]
