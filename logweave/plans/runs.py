@@ -1,6 +1,7 @@
 """Runnable jobs: each reads the collector's tables and writes its outputs.
 
-A run writes under ``out_dir``: ``result/`` (Parquet), and where the job has
+A run writes under ``out_dir`` (new folders only; it refuses to replace
+existing output): ``result/`` (Parquet), and where the job has
 them, ``quarantine/`` (lines that do not fit, with file_path, line_no and
 line), ``report/`` (text report lines), a second output, or ``logs/``
 (text log lines, one folder per source file, in line order).
@@ -21,17 +22,17 @@ from logweave.sources.tables import read_table
 
 
 def write_result(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_log_files(df: DataFrame, path: str, text: str = "text") -> None:
     """Write log lines as text, one folder per source file, lines in line_no order."""
     ordered = df.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    ordered.select(F.col("file_path").alias("source"), text).write.mode("overwrite") \
+    ordered.select(F.col("file_path").alias("source"), text).write.mode("errorifexists") \
         .partitionBy("source").text(path)
 
 
