@@ -30,8 +30,13 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 def write_log_files(df: DataFrame, path: str, text: str = "text") -> None:
-    """Write log lines as text, one folder per source file, lines in line_no order."""
-    ordered = df.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    """Write log lines as text, one folder per source file, lines in line_no order.
+
+    A range partitioning on (file_path, line_no) splits a large source file
+    across several tasks in line order; each writes its own part file into
+    the file's folder, and part files in name order hold the lines in order.
+    """
+    ordered = df.repartitionByRange("file_path", "line_no").sortWithinPartitions("file_path", "line_no")
     ordered.select(F.col("file_path").alias("source"), text).write.mode("errorifexists") \
         .partitionBy("source").text(path)
 
