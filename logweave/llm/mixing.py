@@ -64,7 +64,7 @@ def tilted_rates(cells: DataFrame, most: float = MOST_COPIES, steps: int = NEWTO
             "slope": F.sum(F.when(rate < most, tokens * rate * x).otherwise(0.0)).over(cell)})
         rows = rows.withColumns({"low": F.when(F.col("excess") <= 0, F.col("tilt")).otherwise(F.col("low")),
                                  "high": F.when(F.col("excess") >= 0, F.col("tilt")).otherwise(F.col("high"))})
-        newton = F.col("tilt") - F.col("excess") / F.col("slope")
+        newton = F.col("tilt") - F.try_divide("excess", "slope")
         inside = (F.col("slope") > 0) & newton.between(F.col("low"), F.col("high"))
         rows = rows.withColumn("tilt", F.when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2))
     return rows.select("source", "size", "docs", rate.alias("rate"))
