@@ -59,24 +59,24 @@ class PartSignatures:
     """Signatures of which two sets share at least one if their Jaccard similarity reaches ``percent``.
 
     Sets that similar differ in at most k elements. With the hash range cut into
-    more than k parts, some part holds the same elements in both. k depends on
-    the sizes, so sizes fall into classes with a number of parts each, and a set
-    that can match one of the next class takes that class's parts too. Parts
-    hold about six elements, so a passage that two texts share, however
-    common, hardly ever fills one alone.
+    k + 1 parts and some spare ones, more than the spare ones hold the same
+    elements in both. k depends on the sizes, so sizes fall into classes with a
+    number of parts each, and a set that can match one of the next class takes
+    that class's parts too. Parts of a single element, which common phrases
+    fill, are left out as long as no more than the spare ones are that small.
     """
 
     def __init__(self, percent: int, longest: int = 1 << 31):
-        self.percent, ratio = percent, (100 / percent) ** 2
+        self.percent, ratio = percent, 100 / percent
         self.bounds = [1]
         while self.bounds[-1] < longest:
             self.bounds.append(max(self.bounds[-1] + 1, int(np.ceil(self.bounds[-1] * ratio))))
 
     def parts(self, size_class: int) -> tuple[int, int]:
-        """Parts of a class, and how many of them may be empty without a loss."""
+        """Parts of a class, and how many of them may be left out without a loss."""
         most = 2 * (self.bounds[size_class + 1] - 1)
         differ = (100 - self.percent) * most // (100 + self.percent)
-        spare = differ // 50 + 1 if differ > 5 else 0
+        spare = differ // 5 + 1 if differ else 0
         return differ + 1 + spare, spare
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
@@ -89,12 +89,15 @@ class PartSignatures:
             parts, spare = self.parts(size_class)
             part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            large = np.diff(np.append(first, len(shingles))) > 1
             key = np.uint64(size_class << 32)
-            found.append(spread(np.add.reduceat(spread(shingles), first) + spread(key + part[first])))
-            # Similar sets have more than ``spare`` equal parts. If all of these can be empty, empty ones count too.
-            if parts - len(first) > spare:
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-                found.append(spread(spread(key + empty)))
+            signatures = spread(np.add.reduceat(spread(shingles), first) + spread(key + part[first]))
+            if parts - np.count_nonzero(large) <= spare:
+                found.append(signatures[large])
+                continue
+            found.append(signatures)
+            if parts - len(first) > spare:  # two such sets may have nothing but empty parts in common
+                found.append(spread(spread(key + np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first]))))
         return np.concatenate(found)
 
 
@@ -199,6 +202,28 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.array([top(i) for i in range(len(sets))])
 
 
+def only_likely(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) that may be among the nodes ``wanted``, so that few texts are shuffled.
+
+    A bitmap of hashed ids, of the same size for any input, passes all wanted rows and a few others.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    marked = wanted.select(place("node").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bitmap = np.zeros(bits + 1, bool)
+    for row in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")).collect():
+        found = np.unpackbits(np.frombuffer(row.map, np.uint8), bitorder="little").astype(bool)
+        start = (row.bucket - 1) * len(found) + 1
+        bitmap[start:start + len(found)] = found[:bits + 1 - start]
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (7 - (at & 7))) & 1 == 1)).select(["doc_id", "text"])
+
+    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(keep, docs.select("doc_id", "text").schema)
+
+
 def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Group the documents (doc_id, text) whose sets of ``size``-word shingles are alike.
 
@@ -272,7 +297,7 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "component", "slices", "slice")), pa.array(sets, pa.binary())],
                                              ["node", "component", "slices", "slice", "shingles"])
 
-    members = stored(known.join(placed, F.col("doc_id") == F.col("node")).select("node", "component", "slices", "slice", "text")
+    members = stored(only_likely(known, placed).join(placed, F.col("doc_id") == F.col("node")).select("node", "component", "slices", "slice", "text")
                      .mapInArrow(to_sets, "node long, component long, slices int, slice int, shingles binary"), "members")
 
     def link(rows: pa.Table) -> pa.Table:
