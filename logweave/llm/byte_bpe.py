@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm.pieces import PRE_TOKEN, with_values
+from logweave.llm.pieces import PRE_TOKEN, shared_table, with_values
 
 END, GONE = -1, -2
 
@@ -137,6 +138,15 @@ def read_description(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+@lru_cache(maxsize=1)
+def read_vocabulary(description: str) -> Vocabulary:
+    return Vocabulary(description)
+
+
+def piece_encoder(description: str) -> Callable[[list[str]], list[bytes]]:
+    return read_vocabulary(description).encode_pieces
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """Encode every whole text (doc_id, text) with a byte-level BPE tokenizer file.
 
@@ -147,8 +157,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
     description = docs.sparkSession.sparkContext.broadcast(read_description(docs.sparkSession, tokenizer_file))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(description.value)
-        for rows, values in with_values(batches, vocabulary.encode_pieces):
+        vocabulary = read_vocabulary(description.value)
+        for rows, values in with_values(batches, shared_table(piece_encoder, description.value)):
             ids = [b"".join(v) for v in values]
             columns = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
             if decode:

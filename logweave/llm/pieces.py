@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -15,8 +16,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space beside other white space belongs to a run, which must stay whole.
 SPACE_IN_RUN = re.compile(r" \s|[^\S ] ")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Characters of text whose new pieces are worked on together, and pieces remembered between such groups.
-GROUP_CHARS, REMEMBERED = 8_000_000, 300_000
+#: Characters of text whose new pieces are worked on together, and pieces that a worker remembers for good.
+GROUP_CHARS, REMEMBERED = 8_000_000, 900_000
 
 
 def cut(text: str) -> list[str]:
@@ -25,26 +26,39 @@ def cut(text: str) -> list[str]:
 
 
 class PieceTable:
-    """What ``evaluate`` gives for each piece, worked out for many new pieces at once."""
+    """What ``evaluate`` gives for each piece, worked out for many new pieces at once.
+
+    Values can be added: a piece that ends in a letter and a full stop or comma
+    has the sum of both values, as these are always tokens apart.
+    """
 
     def __init__(self, evaluate: Callable[[list[str]], Iterable[Any]]):
         self.evaluate = evaluate
         self.first: dict[str, Any] = {}
         self.later: dict[str, Any] = {}
+        self.passing: list[tuple[dict[str, Any], str]] = []
+        self.marks = dict(zip(".,", evaluate([".", ","]), strict=True))
 
     def learn(self, texts: list[str]) -> None:
-        if len(self.later) > REMEMBERED:
-            self.first, self.later = {}, {}
+        """Work out the pieces of ``texts``. Common pieces come early and stay; once the table is full, others stay until the next call."""
+        for table, piece in self.passing:
+            del table[piece]
+        self.passing = []
         later: set[str] = set()
         first: set[str] = set()
         for text in texts:
             head, *rest = cut(text)
             first.add(head)
             later.update(rest)
-        new_first, new_later = sorted(first - self.first.keys()), sorted(later - self.later.keys())
-        values = iter(self.evaluate(new_first + [" " + piece for piece in new_later]))
-        self.first.update((piece, next(values)) for piece in new_first)
-        self.later.update((piece, next(values)) for piece in new_later)
+        full = len(self.first) + len(self.later) > REMEMBERED
+        for table, found, space in ((self.first, first, ""), (self.later, later, " ")):
+            new = found - table.keys()
+            marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
+            plain = list((new.difference(marked) | {p[:-1] for p in marked}) - table.keys())
+            table.update(zip(plain, self.evaluate([space + p for p in plain]), strict=True))
+            table.update((p, table[p[:-1]] + self.marks[p[-1]]) for p in marked)
+            if full:
+                self.passing += [(table, p) for p in {*plain, *marked}]
 
     def values(self, text: str) -> list[Any]:
         """The values of a learned text's pieces, in order."""
@@ -64,10 +78,14 @@ def text_groups(batch: pa.RecordBatch, max_chars: int = GROUP_CHARS) -> Iterator
         yield batch.slice(first)
 
 
-def with_values(batches: Iterable[pa.RecordBatch], evaluate: Callable[[list[str]], Iterable[Any]],
-                max_rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[list[Any]]]]:
+@lru_cache(maxsize=1)
+def shared_table(make: Callable[[str], Callable[[list[str]], Iterable[Any]]], description: str) -> PieceTable:
+    """The table of a Python worker, which its later tasks go on with."""
+    return PieceTable(make(description))
+
+
+def with_values(batches: Iterable[pa.RecordBatch], table: PieceTable, max_rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[list[Any]]]]:
     """Rows of ``batches`` (with a text column) and the values of each text's pieces; null texts are empty."""
-    table = PieceTable(evaluate)
     for batch in batches:
         for group in text_groups(batch):
             texts = [t or "" for t in group.column("text").to_pylist()]

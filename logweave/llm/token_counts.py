@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logweave.llm.pieces import PRE_TOKEN, with_values
+from logweave.llm.byte_bpe import read_description
+from logweave.llm.pieces import PRE_TOKEN, shared_table, with_values
 
 
 class UnigramCounter:
@@ -65,10 +65,10 @@ class UnigramCounter:
         return [sum(map(counts.__getitem__, words)) for words in split]
 
 
-def read_ranks(docs: DataFrame, rank_file: str) -> dict[bytes, int]:
-    """Tokens and ranks of a vocabulary file with lines of base-64 token and rank."""
-    rows = docs.sparkSession.read.text(rank_file).filter(F.length("value") > 0).collect()  # one row per token of the vocabulary
-    return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in rows)}
+def piece_counter(rank_file_text: str) -> Callable[[list[str]], list[int]]:
+    """A counter for the text of a vocabulary file with lines of base-64 token and rank."""
+    lines = (line.split() for line in rank_file_text.splitlines() if line)
+    return UnigramCounter({base64.b64decode(token): int(rank) for token, rank in lines}).count_pieces
 
 
 def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -76,10 +76,10 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
 
     Null and empty texts have 0. Other columns of ``docs`` are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs, rank_file))  # a vocabulary, of fixed size
+    ranks = docs.sparkSession.sparkContext.broadcast(read_description(docs.sparkSession, rank_file))  # a vocabulary, of fixed size
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, values in with_values(batches, UnigramCounter(ranks.value).count_pieces):
+        for rows, values in with_values(batches, shared_table(piece_counter, ranks.value)):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(map(sum, values), pa.int64())], ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

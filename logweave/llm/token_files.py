@@ -11,7 +11,7 @@ which positions in the whole sequence follow.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from logweave.llm.byte_bpe import read_description
 from logweave.llm.hashed_features import hash_sample
-from logweave.llm.pieces import with_values
+from logweave.llm.pieces import shared_table, with_values
 from logweave.llm.storage import stored
 from logweave.session import scratch_dir
 
@@ -67,6 +67,10 @@ class LibraryEncoder:
         return found
 
 
+def library_encoder(description: str) -> Callable[[list[str]], list[bytes]]:
+    return LibraryEncoder(description).encode_pieces
+
+
 def narrow(ids: bytes, width: int) -> bytes:
     """32-bit ids in ``width`` bytes each."""
     return ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
@@ -102,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-        for rows, values in with_values(batches, LibraryEncoder(description.value).encode_pieces):
+        for rows, values in with_values(batches, shared_table(library_encoder, description.value)):
             yield rows, [narrow(b"".join(v) + end, width) for v in values]
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
