@@ -31,4 +31,4 @@ def is_header(line: Column) -> Column:
 
 def header_template(line: Column) -> Column:
     """The template a header line sets: the rest of the line, trimmed."""
-    return java_trim(F.substring(line, len(HEADER_PREFIX) + 1, 1 << 30))
+    return java_trim(F.substr(line, F.lit(len(HEADER_PREFIX) + 1)))

@@ -13,7 +13,7 @@ def url_host(url: Column) -> Column:
     '://', the text up to the first '/' (or the end).
     """
     scheme_end = F.instr(url, "://")
-    tail = F.when(scheme_end > 0, F.substring(url, scheme_end + 3, 1 << 30)).otherwise(url)
+    tail = F.when(scheme_end > 0, F.substr(url, scheme_end + F.lit(3))).otherwise(url)
     return F.substring_index(tail, "/", 1)
 
 

@@ -9,8 +9,8 @@ Plan: header lines are few, so they are read into a small table of layout
 intervals per file (a window over headers only). Data lines take their
 layout from an interval join on file_path with a line_no range; intervals
 that set the default layout are dropped first, so most lines match nothing
-and the join side stays small (AQE broadcasts it when its measured size
-allows, and splits a hot file's partition when it does not). Each line is
+and the join side stays small; it is written first, so that the planner
+knows its size and broadcasts it where that allows. Each line is
 then parsed by the template in force, with one guarded matcher per distinct
 template.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from logweave.functions.measures import parse_long
 from logweave.functions.template import Template
 from logweave.functions.text import header_template, is_comment, is_header, java_trim
-from logweave.sources.tables import spread_small
+from logweave.session import scratch_dir
 
 DEFAULT_MAX_TEMPLATES = 256
 
@@ -61,6 +61,17 @@ def layout_intervals(headers: DataFrame, tid: Column) -> DataFrame:
     )
 
 
+def _written(headers: DataFrame) -> DataFrame:
+    """The headers, written once and read back.
+
+    The planner then knows how small they are before it plans the join, and
+    data lines need no shuffle by file.
+    """
+    path = scratch_dir(headers.sparkSession, "headers")
+    headers.write.parquet(path)
+    return headers.sparkSession.read.schema(headers.schema).parquet(path)
+
+
 def _compile(text: str) -> Template | None:
     try:
         return Template.parse(text)
@@ -84,7 +95,7 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
     when absent). ``on_error`` is as in :func:`parse_template`.
     """
     measures = set(measures)
-    headers = header_lines(lines, line)
+    headers = _written(header_lines(lines, line))
     texts = [default] + [t for t in distinct_templates(headers, max_templates) if t != default]
     compiled = [_compile(t) for t in texts]
     if compiled[0] is None:
@@ -92,7 +103,7 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
 
     data = lines.filter(~is_comment(F.col(line)) & (java_trim(F.col(line)) != ""))
     carried = list(dict.fromkeys(["file_path", "line_no", *keep]))
-    data = spread_small(data.select(*carried, line), "parse")
+    data = data.select(*carried, line)
     if len(texts) > 1:
         tid_expr = F.lit(0)
         for k in range(len(texts) - 1, 0, -1):
@@ -131,8 +142,7 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
             tpl_text = F.when(F.col("__tid") == k, F.lit(texts[k])).otherwise(tpl_text)
         cols.append(tpl_text.alias(template_col))
     for token, vals in values_by_token.items():
-        value = vals[0] if len(vals) == 1 else F.coalesce(*vals)
-        typed = parse_long(value) if token in measures else value
+        typed = F.coalesce(*(parse_long(v.cast("string")) if token in measures else v for v in vals))
         name = names.get(token, token) if names else token
         cols.append(typed.alias(name))
     if on_error == "fail":

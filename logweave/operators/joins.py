@@ -37,16 +37,14 @@ def current_records(df: DataFrame, key: str, order: Sequence[Column | str],
 
 
 def enrich(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | dict,
-           values: Sequence[str], small_lookup: bool = False) -> DataFrame:
+           values: Sequence[str]) -> DataFrame:
     """Copy ``values`` from a lookup table by composite key (left join).
 
     ``keys`` lists shared column names, or maps row columns to lookup
     columns. Lookup keys must be unique, as in a map, so every row appears
     exactly once. On a hit the lookup's values (nulls included) replace the
     row's; on a miss the row keeps what it had (null for new columns).
-    ``small_lookup`` broadcasts the lookup; pass it only for a reference
-    list of bounded size, otherwise the planner (and AQE, from measured
-    sizes) chooses.
+    The planner (and AQE, from measured sizes) chooses the join.
     """
     pairs = dict(keys) if isinstance(keys, dict) else {k: k for k in keys}
     renamed = lookup.select(
@@ -54,8 +52,6 @@ def enrich(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | dict,
         *[F.col(v).alias(f"__lv_{v}") for v in values],
         F.lit(True).alias("__hit"),
     )
-    if small_lookup:
-        renamed = F.broadcast(renamed)
     cond = None
     for i, rk in enumerate(pairs.keys()):
         c = F.col(rk) == F.col(f"__lk_{i}")

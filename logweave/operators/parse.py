@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from logweave.functions.measures import parse_long
 from logweave.functions.template import Template, drop_hidden
 from logweave.functions.text import java_trim
-from logweave.sources.tables import spread_small
 
 _ON_ERROR = ("fail", "drop", "keep")
 
@@ -32,7 +31,7 @@ def match_template(df: DataFrame, template: str | Template, line: str = "line",
     """
     tpl = _as_template(template)
     text = java_trim(F.col(line))
-    df, fits, _ = tpl.bind(spread_small(df, "match"), text, "match")
+    df, fits, _ = tpl.bind(df, text, "match")
     return drop_hidden(df.withColumn(out, fits), "match")
 
 
@@ -59,7 +58,7 @@ def parse_template(df: DataFrame, template: str | Template, measures: Iterable[s
     if keep is None:
         keep = [c for c in df.columns if c != line]
     text = java_trim(F.col(line))
-    bound, fits, values = tpl.bind(spread_small(df, "parse"), text, "parse",
+    bound, fits, values = tpl.bind(df, text, "parse",
                                    materialize_fits=(on_error == "keep"))
     by_field = tpl.field_values(values, measures)
     cols: list[Column] = [F.col(c) for c in keep]

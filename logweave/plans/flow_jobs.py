@@ -12,11 +12,8 @@ from logweave.operators.transforms import accumulate_measure as accumulate
 from logweave.operators.transforms import add_measures as add
 from logweave.plans.formats import flow_lines, read_flow_log
 from logweave.plans.layouts import Layout
-from logweave.plans.lookups import bounded
 from logweave.sources.raw_lines import latest_versions
 
-MAX_REFERENCE_ROWS = 100_000
-
 
 def _sum0(col: str):
     return F.coalesce(F.sum(col), F.lit(0).cast("long")).alias(col)
@@ -85,14 +82,11 @@ def latest_flow_files(files: DataFrame) -> DataFrame:
 def channel_traffic_enriched(files: DataFrame, layout: Layout, channels: DataFrame) -> DataFrame:
     """Per-channel totals with owner_team, tier and rate_per_gb from the channel list.
 
-    The channel list is a fixed reference list; it is broadcast only after
-    checking that it is small.
+    The planner picks the join from the measured size of the list.
     """
     totals = channel_traffic_dir(files, layout)
     lookup = channels.select("channel", "owner_team", "tier", "rate_per_gb")
-    small = bounded(lookup, MAX_REFERENCE_ROWS)
-    return enrich(totals, lookup, ["channel"], ["owner_team", "tier", "rate_per_gb"],
-                  small_lookup=small)
+    return enrich(totals, lookup, ["channel"], ["owner_team", "tier", "rate_per_gb"])
 
 
 def channel_flow_vs_web_bytes(files: DataFrame, layout: Layout, host_bytes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweave.functions.template import Template
 
@@ -76,8 +77,6 @@ FLOW_NAMES = {
     "$visit": "visit",
 }
 
-_MAX_LAYOUTS = 10_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,14 +92,9 @@ class Layout:
         return Template.parse(self.template)
 
 
-def load_layouts(layouts: DataFrame) -> dict[str, Layout]:
-    """Read the layouts reference table (a short fixed list) into a dict."""
-    rows = layouts.select("layout_name", "kind", "template", "separator", "measures") \
-        .limit(_MAX_LAYOUTS + 1).collect()
-    if len(rows) > _MAX_LAYOUTS:
-        raise ValueError("layouts table is larger than a reference list should be")
-    return {
-        r.layout_name: Layout(r.layout_name, r.kind, r.template, r.separator,
-                              tuple(r.measures or ()))
-        for r in rows
-    }
+def load_layout(layouts: DataFrame, name: str) -> Layout:
+    """Read one layout of the layouts reference table; KeyError if there is none of that name."""
+    row = layouts.filter(F.col("layout_name") == name).first()
+    if row is None:
+        raise KeyError(name)
+    return Layout(row.layout_name, row.kind, row.template, row.separator, tuple(row.measures or ()))

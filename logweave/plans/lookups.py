@@ -20,11 +20,6 @@ def current_client_directory(client_hosts: DataFrame) -> DataFrame:
     return current_records(client_hosts, "address", order, DIRECTORY_COLUMNS)
 
 
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def upsert_client_directory(records: DataFrame, directory, version: int) -> DataFrame:
     """Merge inventory records into a stored directory as ``version``.
 

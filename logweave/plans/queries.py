@@ -15,7 +15,7 @@ from logweave.plans import audit_jobs, cluster_jobs, flow_jobs, graph_jobs, prox
 from logweave.plans.formats import read_flow_log as _read_flow_log
 from logweave.plans.formats import read_proxy_log as _read_proxy_log
 from logweave.plans.formats import read_web_log as _read_web_log
-from logweave.plans.layouts import FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS, Layout, load_layouts
+from logweave.plans.layouts import FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS, Layout, load_layout
 from logweave.plans.lookups import current_client_directory as _current_directory
 from logweave.sources.tables import read_table
 
@@ -25,10 +25,10 @@ _LAYOUTS: dict[tuple[str, str], dict[str, Layout]] = {}
 
 def layout(spark: SparkSession, tables_dir: str, name: str) -> Layout:
     """A layout from the tables' ``layouts`` list (read once per session and folder)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, name)
     if key not in _LAYOUTS:
-        _LAYOUTS[key] = load_layouts(read_table(spark, tables_dir, "layouts"))
-    return _LAYOUTS[key][name]
+        _LAYOUTS[key] = load_layout(read_table(spark, tables_dir, "layouts"), name)
+    return _LAYOUTS[key]
 
 
 def _proxy(spark, d):

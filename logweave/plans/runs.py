@@ -82,7 +82,7 @@ def run_channel_traffic_dir(spark: SparkSession, tables_dir: str, out_dir: str,
     if folder:
         from logweave.sources.text_files import scan_files
 
-        files = scan_files(spark, folder).withColumn("modified_at", F.lit(None).cast("timestamp"))
+        files = scan_files(spark, folder, with_times=True)
     else:
         files = read_table(spark, tables_dir, "flow_files")
     totals = flow_jobs.channel_traffic_dir(files, layout).persist()

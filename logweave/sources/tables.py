@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,22 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_small(df: DataFrame, label: str = "rows") -> DataFrame:
-    """Spread a DataFrame that arrives in fewer partitions than there are cores.
-
-    Parquet splits no finer than a row group, so a small table stored as one
-    row group scans in a single task and every per-line step after it runs
-    on one core. Such input is redistributed round-robin; large inputs,
-    which split into many partitions on their own, pass through untouched.
-    The spread rows are counted as an observed metric (``rows_spread``);
-    Spark does not push filters below that node, so the per-line work that
-    follows (template matching) runs on the spread side, while filters
-    placed before this call still run at the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    metric = f"{label}_spread_{uuid.uuid4().hex[:8]}"
-    return df.repartition(target).observe(metric, F.count(F.lit(1)).alias("rows_spread"))

@@ -32,8 +32,9 @@ def _root_path(spark: SparkSession, root: str) -> str:
 def relative_path(spark: SparkSession, root: str) -> Column:
     """The scanned file's path relative to ``root``."""
     prefix = _root_path(spark, root)
-    full = F.col("_metadata.file_path")
-    return F.substring(full, F.instr(full, prefix) + len(prefix), 1 << 30)
+    # The scanned path is a URI; "+" stands for itself there.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(full, F.instr(full, prefix) + F.lit(len(prefix)))
 
 
 def _reader(spark: SparkSession, root: str, pattern: str | None):
@@ -69,10 +70,11 @@ def scan_lines(spark: SparkSession, root: str, pattern: str | None = None,
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
     w = Window.partitionBy("file_path").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__lines").over(w), F.lit(0)))
-    numbered = tagged.join(splits, ["file_path", "__split", "__part"])
+    numbered = tagged.join(splits, ["file_path", "__split", "__part"], "left")
+    before = F.coalesce("__before", F.raise_error(F.lit("files were split differently while they were read; run the scan again")))
     return numbered.select(
         "file_path",
-        (F.col("__before") + F.col("__row") - F.col("__first") + 1).cast("long").alias("line_no"),
+        (before + F.col("__row") - F.col("__first") + 1).cast("long").alias("line_no"),
         "value",
     )
 
@@ -82,15 +84,16 @@ def scan_gzip(spark: SparkSession, root: str, pattern: str | None = None) -> Dat
     return scan_lines(spark, root, pattern)
 
 
-def scan_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
-    """Read every file matched under ``root`` whole: (file_path, content).
+def scan_files(spark: SparkSession, root: str, pattern: str | None = None, with_times: bool = False) -> DataFrame:
+    """Read every file matched under ``root`` whole: (file_path, content), and modified_at if ``with_times``.
 
     Each file is one row, so each file must fit in one task's memory; use
     :func:`scan_lines` for large files.
     """
     reader, paths = _reader(spark, root, pattern)
     raw = reader.text(paths, wholetext=True)
-    return raw.select(relative_path(spark, root).alias("file_path"), F.col("value").alias("content"))
+    times = [F.col("_metadata.file_modification_time").alias("modified_at")] if with_times else []
+    return raw.select(relative_path(spark, root).alias("file_path"), *times, F.col("value").alias("content"))
 
 
 def files_to_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

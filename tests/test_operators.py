@@ -16,10 +16,10 @@ def lines(spark, *values):
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "line_no long, line string")
 
 
-def test_delimited_demo_sums(spark):
-    df = parse_delimited(lines(spark, "test.com 123 17\n", "test.com 11 4"), "%channel %flow %visit",
-                         measures=["%flow", "%visit"], keep=[])
-    assert [tuple(r) for r in sum_by_dimensions(df).collect()] == [("test.com", 134, 21)]
+def test_delimited_lines_sum_by_their_text_fields(spark):
+    df = parse_delimited(lines(spark, "north;6;1", "south;9;0", "north;30;5"), "$site;$sent;$hits", sep=";",
+                         measures=["$sent", "$hits"], keep=[])
+    assert sorted(tuple(r) for r in sum_by_dimensions(df).collect()) == [("north", 36, 6), ("south", 9, 0)]
 
 
 def test_delimited_doubled_and_extra_separators(spark):
@@ -34,15 +34,11 @@ def test_delimited_trailing_empty_tokens_are_absent(spark):
     assert [tuple(r) for r in sum_by_dimensions(df).collect()] == [("a", 1, 0)]
 
 
-def test_template_demo_fold(spark):
-    # Stand-in strings of the same shape as a proxy log's referer and agent.
-    df = parse_template(
-        lines(spark, '"-" "poller(x86_64)/1.0 zlib/1.2" 0 307200\n',
-              '"http://example.com/a" "Agent/4.0; CLR 2.0)" 2 55'),
-        '"%{Referer}>h" "%{User-Agent}>h" %tr %<sb', measures=["%tr", "%<sb"], keep=["line_no"])
-    out = fold_rows(df, keys=[], order=["line_no"], measures=["%tr", "%<sb"],
-                    dims=["%{Referer}>h", "%{User-Agent}>h"]).collect()
-    assert tuple(out[0]) == (2, 307255, "-", "poller(x86_64)/1.0 zlib/1.2")
+def test_fold_sums_measures_and_keeps_the_first_text(spark):
+    df = parse_template(lines(spark, '[disk1] read=5 by "job 7"', '[disk2] read=8 by "job 9"'), '[$disk] read=$read by "$job"',
+                        measures=["$read"], keep=["line_no"])
+    out = fold_rows(df, keys=[], order=["line_no"], measures=["$read"], dims=["$disk", "$job"]).collect()
+    assert [tuple(r) for r in out] == [(13, "disk1", "job 7")]
 
 
 def test_add_measures_absent_operands(spark):
