@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SIGILS = "%$"
+_SEPARATOR = "\x1f"  # between the fields of a line that was read in one pass
 _NAME_CHARS = frozenset(string.ascii_letters + string.digits + "_<>")
 
 
@@ -126,30 +127,48 @@ class Template:
             head.append("(.*)")
         return "".join(head)
 
-    def bind(self, df: DataFrame, text: Column, tag: str, when: Column | None = None,
-             materialize_fits: bool = False):
+    def fit_regex(self) -> str:
+        """Like :meth:`regex`, with the line's first character as group 1."""
+        return "(?s)(?=\\A(.))" + self.regex()
+
+    def occurrences(self) -> dict[str, list[str]]:
+        """For each distinct field, the patterns of its occurrences, last one first."""
+        last_first = range(len(self.fields) - 1, -1, -1)
+        return {token: [self.field_regex(i) for i in last_first if self.fields[i] == token] for token in self.columns}
+
+    def all_fields_regex(self) -> str:
+        """A regular expression over the whole line with one group per field occurrence."""
+        inner = "".join("(?>(.*?)" + _java_quote(lit) + ")" for lit in self.literals[:-1])
+        return "(?s)\\A" + _java_quote(self.prefix) + inner + "(.*)" + _java_quote(self.closing) + "\\z"
+
+    def bind(self, df: DataFrame, text: Column, tag: str, materialize_fits: bool = False,
+             all_fields: bool = False):
         """Matching columns for ``text`` against the template.
 
         Returns (df, fits, values): ``fits`` is a non-null boolean Column and
         ``values[i]`` the text of the i-th field occurrence, meaningful only
         where ``fits`` holds. With ``materialize_fits`` the fit flag becomes a
-        hidden column and values are null elsewhere. ``when`` restricts
-        matching to rows where it holds (other rows do not fit and cost one
-        check). The trimmed text is a hidden column ``__{tag}_t``; remove
-        hidden columns with :func:`drop_hidden`.
+        hidden column and values are null elsewhere. The trimmed text is a
+        hidden column ``__{tag}_t``; remove hidden columns with
+        :func:`drop_hidden`.
 
         Each value is an independent ``regexp_extract`` of the template
         prefix up to its field, so Catalyst drops the work for every field a
-        query does not use.
+        query does not use. With ``all_fields``, for reads that use most
+        fields, one pass over the line finds them all.
         """
-        t_name = f"__{tag}_t"
-        df = df.withColumn(t_name, text if when is None else F.when(when, text))
-        t = F.col(t_name)
+        df = df.withColumn(f"__{tag}_t", text)
+        t = F.col(f"__{tag}_t")
         fits = F.coalesce(t.rlike(self.regex()), F.lit(False))
         if materialize_fits:
             df = df.withColumn(f"__{tag}_fit", fits)
             fits = F.col(f"__{tag}_fit")
         values = [F.regexp_extract(t, self.field_regex(i), 1) for i in range(len(self.fields))]
+        if all_fields:
+            joined = F.regexp_replace(t, self.all_fields_regex(), _SEPARATOR.join(f"${i + 1}" for i in range(len(self.fields))))
+            df = df.withColumn(f"__{tag}_all", F.split(joined, _SEPARATOR))
+            # A line that holds the separator itself is read field by field.
+            values = [F.when(F.contains(t, F.lit(_SEPARATOR)), v).otherwise(F.get(F.col(f"__{tag}_all"), i)) for i, v in enumerate(values)]
         if materialize_fits:
             values = [F.when(fits, v) for v in values]
         return df, fits, values

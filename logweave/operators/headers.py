@@ -5,14 +5,13 @@ the file's later lines, until the next header. The layout in force depends
 only on line order within the file, never on delivery order or on other
 files.
 
-Plan: header lines are few, so they are read into a small table of layout
-intervals per file (a window over headers only). Data lines take their
-layout from an interval join on file_path with a line_no range; intervals
-that set the default layout are dropped first, so most lines match nothing
-and the join side stays small; it is written first, so that the planner
-knows its size and broadcasts it where that allows. Each line is
-then parsed by the template in force, with one guarded matcher per distinct
-template.
+Plan: two small tables are written before data lines are read, so that the
+planner knows their size and broadcasts them where that allows. One has the
+line range that each header governs (ranges of the default layout are left
+out); data lines join it on file_path with a line_no range. The other has one
+row for each distinct template, with the regular expressions that find its
+fields. Each line is then parsed by the expressions of its template, so there
+may be any number of templates.
 """
 
 from __future__ import annotations
@@ -22,12 +21,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.measures import parse_long
+from logweave.functions.measures import integer_or_null
 from logweave.functions.template import Template
 from logweave.functions.text import header_template, is_comment, is_header, java_trim
-from logweave.session import scratch_dir
-
-DEFAULT_MAX_TEMPLATES = 256
+from logweave.session import written
 
 
 def header_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -39,52 +36,39 @@ def header_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def distinct_templates(headers: DataFrame, max_templates: int = DEFAULT_MAX_TEMPLATES) -> list[str]:
-    """The distinct header templates, bounded: more than ``max_templates`` raises."""
-    rows = headers.select("template").distinct().limit(max_templates + 1).collect()
-    if len(rows) > max_templates:
-        raise ValueError(f"more than {max_templates} distinct layout headers")
-    return sorted(r[0] for r in rows)
-
+def layout_intervals(headers: DataFrame) -> DataFrame:
+    """Per header, the line range it governs: (__h_file, __h_start, __h_end, __h_template).
 
-def layout_intervals(headers: DataFrame, tid: Column) -> DataFrame:
-    """Per header, the line range it governs: (file_path, start, end, tid).
-
-    ``end`` is the next header's line_no (null for the last header).
+    ``__h_end`` is the next header's line_no (null for the last header).
     """
     w = Window.partitionBy("file_path").orderBy("line_no")
     return headers.select(
         F.col("file_path").alias("__h_file"),
         F.col("line_no").alias("__h_start"),
         F.lead("line_no").over(w).alias("__h_end"),
-        tid.alias("__h_tid"),
+        F.col("template").alias("__h_template"),
     )
 
 
-def _written(headers: DataFrame) -> DataFrame:
-    """The headers, written once and read back.
-
-    The planner then knows how small they are before it plans the join, and
-    data lines need no shuffle by file.
-    """
-    path = scratch_dir(headers.sparkSession, "headers")
-    headers.write.parquet(path)
-    return headers.sparkSession.read.schema(headers.schema).parquet(path)
-
-
-def _compile(text: str) -> Template | None:
+def _compiled(text):
+    """A template's fitting pattern and its fields' patterns; null for a malformed one, which no line fits."""
     try:
-        return Template.parse(text)
+        template = Template.parse(text)
     except ValueError:
-        return None  # a malformed header: no line under it fits
+        return None
+    return template.fit_regex(), template.occurrences()
+
+
+def _group(text: Column, pattern: Column) -> Column:
+    """Group 1 of a pattern that may differ by row; null without a pattern."""
+    return F.call_function("regexp_extract", text, pattern, F.lit(1))
 
 
 def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] = (),
                        names: Mapping[str, str] | None = None, line: str = "line",
                        keep: Sequence[str] = ("file_path", "line_no"),
                        on_error: str = "drop", flag: str = "fits",
-                       template_col: str | None = None,
-                       max_templates: int = DEFAULT_MAX_TEMPLATES) -> DataFrame:
+                       template_col: str | None = None) -> DataFrame:
     """Parse data lines by the layout in force in their file.
 
     ``lines`` holds file_path, line_no and the raw line. Comment and blank
@@ -94,68 +78,58 @@ def parse_with_headers(lines: DataFrame, default: str, measures: Iterable[str] =
     ``on_error='keep'``. Measures are bigint (0 for unreadable text, null
     when absent). ``on_error`` is as in :func:`parse_template`.
     """
-    measures = set(measures)
-    headers = _written(header_lines(lines, line))
-    texts = [default] + [t for t in distinct_templates(headers, max_templates) if t != default]
-    compiled = [_compile(t) for t in texts]
-    if compiled[0] is None:
-        raise ValueError(f"default template {default!r} is malformed")
-
-    data = lines.filter(~is_comment(F.col(line)) & (java_trim(F.col(line)) != ""))
+    if on_error not in ("fail", "drop", "keep"):
+        raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+    measures, own = set(measures), Template.parse(default)
+    intervals = written(layout_intervals(header_lines(lines, line)).filter(F.col("__h_template") != default), "layout-ranges")
+    compiled = F.udf(_compiled, "fit string, fields map<string, array<string>>")
+    templates = intervals.select("__h_template").distinct().select(F.col("__h_template").alias("__t_template"), compiled("__h_template").alias("c"))
+    layouts = written(templates.select("__t_template", "c.fit", "c.fields"), "layouts")
+    # One row for each output column: how often the field occurs in a template at most.
+    most = {r.field: r.most for r in layouts.select(F.explode("fields").alias("field", "found"))
+            .groupBy("field").agg(F.max(F.size("found")).alias("most")).collect()}
+
+    defaults = own.occurrences()
+    fields = [*own.columns, *sorted(most.keys() - defaults.keys())]
+    slots = {(field, j): f"__t_{k}_{j}" for k, field in enumerate(fields) for j in range(most.get(field, 0))}
+    patterns = layouts.select("__t_template", F.col("fit").alias("__t_fit"), *(
+        F.get(F.try_element_at("fields", F.lit(field)), j).alias(slot) for (field, j), slot in slots.items()))
+
     carried = list(dict.fromkeys(["file_path", "line_no", *keep]))
-    data = data.select(*carried, line)
-    if len(texts) > 1:
-        tid_expr = F.lit(0)
-        for k in range(len(texts) - 1, 0, -1):
-            tid_expr = F.when(F.col("template") == F.lit(texts[k]), F.lit(k)).otherwise(tid_expr)
-        intervals = layout_intervals(headers, tid_expr).filter(F.col("__h_tid") != 0)
-        cond = (
-            (F.col("file_path") == F.col("__h_file"))
-            & (F.col("line_no") > F.col("__h_start"))
-            & (F.col("__h_end").isNull() | (F.col("line_no") < F.col("__h_end")))
-        )
-        data = data.join(intervals, cond, "left").select(
-            *carried, line, F.coalesce(F.col("__h_tid"), F.lit(0)).alias("__tid")
-        )
-    else:
-        data = data.withColumn("__tid", F.lit(0))
-
-    text = java_trim(F.col(line))
-    fits_any: list[Column] = []
-    values_by_token: dict[str, list[Column]] = {}
-    for k, tpl in enumerate(compiled):
-        if tpl is None:
-            continue
-        data, fits, values = tpl.bind(data, text, f"h{k}", when=F.col("__tid") == k,
-                                      materialize_fits=(on_error == "keep"))
-        fits_any.append(fits)
-        for token, value in tpl.field_values(values, measures).items():
-            values_by_token.setdefault(token, []).append(value)
-    fits = F.lit(False)
-    for f in fits_any:
-        fits = fits | f
+    data = (
+        lines.filter(~is_comment(F.col(line)) & (java_trim(F.col(line)) != "")).select(*carried, line)
+        .join(intervals, (F.col("file_path") == F.col("__h_file")) & (F.col("line_no") > F.col("__h_start"))
+              & (F.col("__h_end").isNull() | (F.col("line_no") < F.col("__h_end"))), "left")
+        .join(patterns, F.col("__h_template") == F.col("__t_template"), "left")
+        .withColumn("__text", java_trim(F.col(line)))
+    )
+    text, switched, none = F.col("__text"), F.col("__h_template").isNotNull(), F.lit(None).cast("string")
+    # A line has a first character, so the fitting pattern gives text exactly where the line fits.
+    first = _group(text, F.when(switched, F.col("__t_fit")).otherwise(F.lit(own.fit_regex())))
+    data = data.withColumn("__fits", F.coalesce(first != "", F.lit(False)))
+    fits = F.col("__fits")
 
     cols: list[Column] = [F.col(c) for c in keep]
     if template_col:
-        tpl_text = F.lit(None).cast("string")
-        for k in range(len(texts) - 1, -1, -1):
-            tpl_text = F.when(F.col("__tid") == k, F.lit(texts[k])).otherwise(tpl_text)
-        cols.append(tpl_text.alias(template_col))
-    for token, vals in values_by_token.items():
-        typed = F.coalesce(*(parse_long(v.cast("string")) if token in measures else v for v in vals))
-        name = names.get(token, token) if names else token
-        cols.append(typed.alias(name))
+        cols.append(F.coalesce("__h_template", F.lit(default)).alias(template_col))
+    for field in fields:
+        known = defaults.get(field, [])
+        found = [
+            _group(text, F.when(switched, F.col(slots[field, j]) if (field, j) in slots else none)
+                   .otherwise(F.lit(known[j]) if j < len(known) else none))
+            for j in range(max(len(known), most.get(field, 0)) if field in measures else 1)
+        ]
+        value = found[0]
+        if field in measures:  # a repeated measure keeps its last readable value
+            value = F.when(value.isNotNull(), F.coalesce(*map(integer_or_null, found), F.lit(0).cast("long")))
+        if on_error == "keep":
+            value = F.when(fits, value)
+        cols.append(value.alias(names.get(field, field) if names else field))
     if on_error == "fail":
-        data = data.filter(
-            F.when(fits, F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("line does not fit its layout: "), F.col(line)))
-            )
-        )
+        data = data.filter(F.when(fits, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("line does not fit its layout: "), F.col(line)))))
     elif on_error == "drop":
         data = data.filter(fits)
-    elif on_error == "keep":
-        cols.append(fits.alias(flag))
-        cols.append(F.col(line))
     else:
-        raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+        cols += [fits.alias(flag), F.col(line)]
     return data.select(*cols)

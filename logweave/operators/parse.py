@@ -38,7 +38,7 @@ def match_template(df: DataFrame, template: str | Template, line: str = "line",
 def parse_template(df: DataFrame, template: str | Template, measures: Iterable[str] = (),
                    names: Mapping[str, str] | None = None, line: str = "line",
                    on_error: str = "fail", keep: Sequence[str] | None = None,
-                   flag: str = "fits") -> DataFrame:
+                   flag: str = "fits", all_fields: bool = False) -> DataFrame:
     """Typed table from lines that follow a template.
 
     The line is trimmed of U+0000..U+0020 at both ends and matched field by
@@ -49,7 +49,8 @@ def parse_template(df: DataFrame, template: str | Template, measures: Iterable[s
 
     ``on_error``: 'fail' raises on the first line that does not fit,
     'drop' leaves such lines out, 'keep' keeps them with null fields and a
-    false ``flag`` column.
+    false ``flag`` column. ``all_fields`` reads the line in one pass, which
+    is faster for callers that use most fields.
     """
     if on_error not in _ON_ERROR:
         raise ValueError(f"on_error must be one of {_ON_ERROR}")
@@ -59,7 +60,7 @@ def parse_template(df: DataFrame, template: str | Template, measures: Iterable[s
         keep = [c for c in df.columns if c != line]
     text = java_trim(F.col(line))
     bound, fits, values = tpl.bind(df, text, "parse",
-                                   materialize_fits=(on_error == "keep"))
+                                   materialize_fits=(on_error == "keep"), all_fields=all_fields)
     by_field = tpl.field_values(values, measures)
     cols: list[Column] = [F.col(c) for c in keep]
     for token, value in by_field.items():

@@ -69,7 +69,7 @@ def layout_changes_by_file(lines: DataFrame) -> DataFrame:
     header lines only; data lines meet them in a range join on file_path.
     """
     headers = header_lines(lines)
-    intervals = layout_intervals(headers, F.lit(0)).drop("__h_tid")
+    intervals = layout_intervals(headers).drop("__h_template")
     data = unique_lines(
         lines.filter(~is_comment(F.col("line")) & (java_trim(F.col("line")) != ""))
         .select(*LINE_KEY)

@@ -99,14 +99,15 @@ def client_sessions(lines: DataFrame, layout: Layout, gap_seconds: int = 1800,
     are left out.
 
     Two levels, so a client with a large share of all requests never lands
-    in one task: sessions are first cut inside each (client, hour) bucket
-    with a window over that bucket's requests; then the much smaller table
+    in one task: requests are summed per client and second, sessions are cut
+    inside each (client, hour) bucket with a window over its seconds; then the much smaller table
     of bucket sessions is ordered per client and neighbours closer than the
     gap are merged, which joins sessions that cross bucket boundaries.
     """
     requests = read_web_log(lines, layout, ["client", "time_local", "bytes"])
     timed = requests.select("client", parse_log_time(F.col("time_local")).alias("event_time"), "bytes") \
         .filter(F.col("event_time").isNotNull())
+    timed = timed.groupBy("client", "event_time").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
     micros = F.unix_micros("event_time")
     gap = F.lit(gap_seconds * 1_000_000)
     timed = timed.withColumn("__bucket", F.floor(F.unix_seconds("event_time") / bucket_seconds))
@@ -116,7 +117,7 @@ def client_sessions(lines: DataFrame, layout: Layout, gap_seconds: int = 1800,
         w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = local.groupBy("client", "__bucket", "__sid").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+        F.sum("requests").alias("requests"),
         F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("bytes"))
     w2 = Window.partitionBy("client").orderBy("session_start")
     prev_end = F.lag(F.unix_micros("session_end")).over(w2)

@@ -39,3 +39,29 @@ def test_field_missing_from_layout_in_force_is_null(spark):
     df = _lines(spark, {"f": ["a 1 x", "#Fields: $n $k", "2 b"]})
     out = parse_with_headers(df, "$k $n $extra", measures=["$n"], keep=["line_no"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 1, "x"), (3, "b", 2, None)]
+
+
+def test_any_number_of_layouts(spark):
+    # Made-up layouts: each of 300 headers names a field of its own mark.
+    files = {f"f{i}": [f"a{i} 1", f"#Fields: $k <{i}> $n", f"b{i} <{i}> 2", f"c{i} 3"] for i in range(300)}
+    out = parse_with_headers(_lines(spark, files), "$k $n", measures=["$n"], keep=["file_path", "line_no"])
+    assert sorted(tuple(r) for r in out.collect()) == sorted(
+        row for i in range(300) for row in [(f"f{i}", 1, f"a{i}", 1), (f"f{i}", 3, f"b{i}", 2)])
+
+
+def test_repeated_measures_under_one_layout_only(spark):
+    df = _lines(spark, {"f": ["a 1", "#Fields: $n $k $n", "5 b -", "- c 7", "- d -", "#Fields: %", "e 1"]})
+    out = parse_with_headers(df, "$k $n", measures=["$n"], keep=["line_no"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 1), (3, "b", 5), (4, "c", 7), (5, "d", 0)]
+
+
+def test_lines_are_not_shuffled_for_their_layout(spark, tmp_path):
+    # More lines than a broadcast may hold, read by several tasks; made-up text.
+    lines = spark.range(40_000).selectExpr(
+        "concat('f', id % 7) AS file_path", "id AS line_no",
+        "if(id % 5000 = 0, '#Fields: $n $k', concat(id, ' ', repeat(sha2(string(id), 256), 8))) AS line")
+    lines.repartition(4).write.parquet(str(tmp_path / "lines"))
+    out = parse_with_headers(spark.read.parquet(str(tmp_path / "lines")), "$k $n", measures=["$n"])
+    out.write.format("noop").mode("overwrite").save()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan

@@ -83,6 +83,16 @@ def test_blank_line_does_not_fit(spark):
     assert [r["fits"] for r in out] == [False, True]
 
 
+def test_all_fields_in_one_pass(spark):
+    df = rows(spark, 'a [b] "7" c d', 'a [b\x1fb] "7" c\x1f', "no fit", '[] "" ', 'x [$1\\] "-" [y] "z" ')
+    read = [parse_template(df, '$a [$b] "$n" $c', ["$n"], keep=["line_no"], on_error="keep", all_fields=one).orderBy("line_no").collect()
+            for one in (False, True)]
+    assert read[0] == read[1]
+    assert tuple(read[1][1])[1:5] == ("a", "b\x1fb", 7, "c")
+    closed = parse_template(rows(spark, "(p|q)"), "($a|$b)", keep=[], all_fields=True).collect()
+    assert [tuple(r) for r in closed] == [("p", "q")]
+
+
 _value = st.text(alphabet=st.characters(blacklist_characters=' "[]\n', min_codepoint=33, max_codepoint=0x2FF),
                  min_size=1, max_size=12)
 
