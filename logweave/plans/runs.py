@@ -1,5 +1,9 @@
 """Runnable jobs: each reads the collector's tables and writes its outputs.
 
+The jobs of LOG_JOBS also read log files, plain or gzip: ``logs`` then names
+a folder or glob for each kind of log (proxy, web, flow), and the tables
+folder only needs the ``layouts`` table.
+
 A run writes under ``out_dir`` (new folders only; it refuses to replace
 existing output): ``result/`` (Parquet), and where the job has
 them, ``quarantine/`` (lines that do not fit, with file_path, line_no and
@@ -10,15 +14,19 @@ line), ``report/`` (text report lines), a second output, or ``logs/``
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.sinks import render_join_report, render_report
-from logweave.plans import flow_jobs, formats, queries, web_jobs
-from logweave.plans.layouts import FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS
+from logweave.plans import flow_jobs, formats, proxy_jobs, queries, web_jobs
+from logweave.plans.layouts import FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS, Layout
 from logweave.sources.tables import read_table
+from logweave.sources.text_files import folder_and_glob, scan_files, scan_lines
+
+#: For each kind of log that comes from files: a folder or glob.
+Logs = Mapping[str, str] | None
 
 
 def write_result(df: DataFrame, path: str) -> None:
@@ -30,35 +38,42 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 def write_log_files(df: DataFrame, path: str, text: str = "text") -> None:
-    """Write log lines as text, one folder per source file, lines in line_no order.
+    """Write log lines as text: a folder per source file with one file of its lines, in line_no order.
 
-    A range partitioning on (file_path, line_no) splits a large source file
-    across several tasks in line order; each writes its own part file into
-    the file's folder, and part files in name order hold the lines in order.
+    One task writes each file, as a text file has one writer; it sorts the
+    lines on disk where they exceed its memory.
     """
-    ordered = df.repartitionByRange("file_path", "line_no").sortWithinPartitions("file_path", "line_no")
+    ordered = df.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     ordered.select(F.col("file_path").alias("source"), text).write.mode("errorifexists") \
         .partitionBy("source").text(path)
 
 
-def _proxy(spark, d):
-    return read_table(spark, d, "proxy_lines"), queries.layout(spark, d, PROXY_ACCESS)
+def _lines(spark: SparkSession, tables_dir: str, table: str, path: str | None) -> DataFrame:
+    """Raw lines of the log files at ``path``, or of a collector's table."""
+    if path is None:
+        return read_table(spark, tables_dir, table)
+    return scan_lines(spark, *folder_and_glob(path)).withColumnRenamed("value", "line")
 
 
-def _web(spark, d):
-    return read_table(spark, d, "web_lines"), queries.layout(spark, d, WEB_ACCESS)
+def _proxy(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    return _lines(spark, tables_dir, "proxy_lines", (logs or {}).get("proxy")), queries.layout(spark, tables_dir, PROXY_ACCESS)
 
 
-def _flow(spark, d):
-    return read_table(spark, d, "flow_files"), queries.layout(spark, d, FLOW_COUNTERS)
+def _web(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    return _lines(spark, tables_dir, "web_lines", (logs or {}).get("web")), queries.layout(spark, tables_dir, WEB_ACCESS)
 
 
-def run_bytes_by_url(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    lines, layout = _proxy(spark, tables_dir)
-    totals = queries.bytes_by_url(spark, tables_dir)
-    write_result(totals, f"{out_dir}/result")
+def _flow(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    path = (logs or {}).get("flow")
+    files = scan_files(spark, *folder_and_glob(path), with_times=True) if path else read_table(spark, tables_dir, "flow_files")
+    return files, queries.layout(spark, tables_dir, FLOW_COUNTERS)
+
+
+def run_bytes_by_url(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+    lines, layout = _proxy(spark, tables_dir, logs)
+    write_result(proxy_jobs.bytes_by_url(lines, layout), f"{out_dir}/result")
     write_result(formats.unfit_lines(lines, layout), f"{out_dir}/quarantine")
-    write_report(render_report(totals, ["url"]), f"{out_dir}/report")
+    write_report(render_report(spark.read.parquet(f"{out_dir}/result"), ["url"]), f"{out_dir}/report")
 
 
 def run_bytes_by_url_with_headers(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -67,39 +82,24 @@ def run_bytes_by_url_with_headers(spark: SparkSession, tables_dir: str, out_dir:
     write_result(formats.unfit_lines_with_headers(lines, layout), f"{out_dir}/quarantine")
 
 
-def run_channel_traffic(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    files, layout = _flow(spark, tables_dir)
-    totals = flow_jobs.channel_traffic(files, layout).persist()
-    write_result(totals, f"{out_dir}/result")
-    write_result(totals.select("file_path", "channel", "flow"), f"{out_dir}/flow")
-    totals.unpersist()
+def run_channel_traffic(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+    write_result(flow_jobs.channel_traffic(*_flow(spark, tables_dir, logs)), f"{out_dir}/result")
+    write_result(spark.read.parquet(f"{out_dir}/result").select("file_path", "channel", "flow"), f"{out_dir}/flow")
 
 
-def run_channel_traffic_dir(spark: SparkSession, tables_dir: str, out_dir: str,
-                            folder: str | None = None) -> None:
-    """Per-channel totals; with ``folder``, read the counter files of that folder whole."""
-    layout = queries.layout(spark, tables_dir, FLOW_COUNTERS)
-    if folder:
-        from logweave.sources.text_files import scan_files
+def run_channel_traffic_dir(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+    write_result(flow_jobs.channel_traffic_dir(*_flow(spark, tables_dir, logs)), f"{out_dir}/result")
+    write_result(spark.read.parquet(f"{out_dir}/result").select("channel", "flow"), f"{out_dir}/flow")
 
-        files = scan_files(spark, folder, with_times=True)
-    else:
-        files = read_table(spark, tables_dir, "flow_files")
-    totals = flow_jobs.channel_traffic_dir(files, layout).persist()
-    write_result(totals, f"{out_dir}/result")
-    write_result(totals.select("channel", "flow"), f"{out_dir}/flow")
-    totals.unpersist()
 
-
-def run_client_bytes_join(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    proxy_lines, proxy = _proxy(spark, tables_dir)
-    web_lines, web = _web(spark, tables_dir)
-    joined = web_jobs.client_bytes_join(proxy_lines, proxy, web_lines, web).persist()
-    write_result(joined, f"{out_dir}/result")
+def run_client_bytes_join(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+    proxy_lines, proxy = _proxy(spark, tables_dir, logs)
+    web_lines, web = _web(spark, tables_dir, logs)
+    write_result(web_jobs.client_bytes_join(proxy_lines, proxy, web_lines, web), f"{out_dir}/result")
     write_result(formats.unfit_lines_with_headers(proxy_lines, proxy), f"{out_dir}/quarantine/proxy")
     write_result(formats.unfit_lines(web_lines, web), f"{out_dir}/quarantine/web")
+    joined = spark.read.parquet(f"{out_dir}/result")
     write_report(render_join_report(joined, "client", "proxy_bytes", "web_bytes"), f"{out_dir}/report")
-    joined.unpersist()
 
 
 def run_match_template(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -174,8 +174,17 @@ RUNS: dict[str, Callable[[SparkSession, str, str], None]] = {
 }
 
 
-def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str) -> None:
+#: Jobs that read log files too.
+LOG_JOBS = ("bytes_by_url", "channel_traffic", "channel_traffic_dir", "client_bytes_join")
+
+
+def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
     """Run ``job``: a name of RUNS, or any query of logweave.plans.queries (result only)."""
+    if logs:
+        if job not in LOG_JOBS:
+            raise KeyError(f"{job!r} does not read log files; {', '.join(LOG_JOBS)} do")
+        RUNS[job](spark, tables_dir, out_dir, logs)
+        return
     if job in RUNS:
         RUNS[job](spark, tables_dir, out_dir)
         return

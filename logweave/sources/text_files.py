@@ -5,8 +5,10 @@ file split's lines contiguously and in order within one task. Each line is
 tagged with its split (file, split start) and its position in the task;
 a small table with one row per split gets the split's line count and a
 running total over the file's earlier splits; a join with that table turns
-the position into the line's number in its file. Only the per-split table
-is windowed, so a very large (or very hot) file never lands in one task.
+the position into the line's number in its file. That table is written
+first: the planner then knows how small it is and need not shuffle lines.
+Only it is windowed, so a very large (or very hot) file never lands in one
+task.
 Gzip files cannot be split and arrive as one split each.
 """
 
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.session import written
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in partition
 
 
@@ -37,6 +41,13 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr(full, F.instr(full, prefix) + F.lit(len(prefix)))
 
 
+def folder_and_glob(path: str) -> tuple[str, str | None]:
+    """Cut a path before its first part with a wildcard: '/logs/2026/*.gz' is ('/logs/2026', '*.gz')."""
+    parts = path.split("/")
+    at = next((i for i, part in enumerate(parts) if set(part) & set("*?[{")), None)
+    return (path, None) if at is None else ("/".join(parts[:at]) or "/", "/".join(parts[at:]))
+
+
 def _reader(spark: SparkSession, root: str, pattern: str | None):
     reader = spark.read
     if pattern is None:
@@ -69,7 +80,7 @@ def scan_lines(spark: SparkSession, root: str, pattern: str | None = None,
     splits = tagged.groupBy("file_path", "__split", "__part").agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
     w = Window.partitionBy("file_path").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__lines").over(w), F.lit(0)))
+    splits = written(splits.withColumn("__before", F.coalesce(F.sum("__lines").over(w), F.lit(0))), "splits")
     numbered = tagged.join(splits, ["file_path", "__split", "__part"], "left")
     before = F.coalesce("__before", F.raise_error(F.lit("files were split differently while they were read; run the scan again")))
     return numbered.select(

@@ -60,7 +60,7 @@ def test_counter_files_of_a_folder(spark, small_tables, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "n1.ngFlow").write_text("a.test 5 5 1\na.test 6 6 2\n")
     out = str(tmp_path / "out")
-    run_channel_traffic_dir(spark, small_tables, out, folder=str(tmp_path / "in"))
+    run_channel_traffic_dir(spark, small_tables, out, logs={"flow": str(tmp_path / "in")})
     assert [r.flow for r in spark.read.parquet(os.path.join(out, "result")).collect()] == [11]
 
 

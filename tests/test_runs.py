@@ -1,10 +1,13 @@
 """The job runner writes every output of a job and never replaces output."""
 
-import os
+import gzip
+from urllib.parse import unquote
 
 import pytest
 
-from logweave.plans.runs import run
+from logweave.plans import queries
+from logweave.plans.runs import LOG_JOBS, run
+from logweave.sources.raw_lines import latest_versions
 
 
 def test_bytes_by_url_outputs(spark, small_tables, tmp_path):
@@ -19,19 +22,46 @@ def test_bytes_by_url_outputs(spark, small_tables, tmp_path):
         run(spark, "bytes_by_url", small_tables, out)
 
 
-def test_log_files_keep_line_order(spark, small_tables, tmp_path):
+def test_one_log_file_per_source_in_line_order(spark, small_tables, tmp_path):
     out = str(tmp_path / "render")
     run(spark, "render_template", small_tables, out)
-    folders = [d for d in os.listdir(f"{out}/logs") if d.startswith("source=")]
-    assert folders
-    rendered = spark.read.text(f"{out}/logs").count()
-    assert rendered == run_count(spark, small_tables)
+    expected = {}
+    for row in sorted(queries.render_template(spark, small_tables).collect(), key=lambda r: (r.file_path, r.line_no)):
+        expected.setdefault(row.file_path, []).append(row.text)
+    written = {}
+    for folder in (tmp_path / "render" / "logs").glob("source=*"):
+        file, = folder.glob("part-*")
+        written[unquote(folder.name.removeprefix("source="))] = file.read_text(newline="\n").split("\n")[:-1]
+    assert written == expected
 
 
-def run_count(spark, tables):
-    from logweave.plans import queries
+def write_files(rows, folder, compress=False):
+    """Write (file_path, line_no, text) as the files that the collector read."""
+    files = {}
+    for path, _, text in sorted(set(rows)):
+        files.setdefault(path, []).append(text)
+    for path, lines in files.items():
+        file = folder / (path + ".gz" if compress else path)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        data = "".join(line + "\n" for line in lines).encode()
+        file.write_bytes(gzip.compress(data) if compress else data)
 
-    return queries.render_template(spark, tables).count()
+
+def test_jobs_read_log_files(spark, small_tables, tmp_path):
+    for kind in ("proxy", "web"):
+        table = spark.read.parquet(f"{small_tables}/{kind}_lines.parquet")
+        write_files([tuple(r) for r in table.select("file_path", "line_no", "line").collect()], tmp_path / kind, kind == "proxy")
+    for path, content in latest_versions(spark.read.parquet(f"{small_tables}/flow_files.parquet")).select("file_path", "content").collect():
+        (tmp_path / "flow" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "flow" / path).write_text(content, newline="")
+    logs = {"proxy": f"{tmp_path}/proxy", "web": f"{tmp_path}/web", "flow": f"{tmp_path}/flow"}
+    for job in LOG_JOBS:
+        run(spark, job, small_tables, f"{tmp_path}/out/{job}", logs)
+        found = spark.read.parquet(f"{tmp_path}/out/{job}/result")
+        expected = getattr(queries, job)(spark, small_tables)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), job
+    with pytest.raises(KeyError):
+        run(spark, "render_template", small_tables, f"{tmp_path}/out/other", logs)
 
 
 def test_unknown_job(spark, small_tables, tmp_path):
