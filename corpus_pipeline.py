@@ -26,8 +26,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    others = ngram_groups(docs).filter("component_id <> doc_id").select("doc_id")
+    """The first document of every group whose sets of five-word shingles are alike to 80 % or more."""
+    others = ngram_groups(docs, size=5, percent=80).filter("component_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")
 
 

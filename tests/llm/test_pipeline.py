@@ -4,6 +4,8 @@ import os
 
 import corpus_pipeline
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_stages_keep_columns_and_take_effect(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
@@ -16,3 +18,10 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
     assert counts[0] > counts[1] > counts[2] == counts[3] > 0
     encoded = corpus_pipeline.run(spark, tables)
     assert encoded.filter("n_tokens > 0").count() > 0
+
+
+def test_copies_of_four_fifths_are_near_duplicates(spark):
+    """A copy cut to 82 % of its shingles goes, one cut to 78 % stays. All texts are made up."""
+    rows = [(base + i, " ".join(f"w{base}x{k}" for k in range(n + 4)), "en", "s", 0) for base, cut in ((10, 82), (20, 78)) for i, n in enumerate((100, cut))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [10, 20, 21]
