@@ -175,29 +175,35 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rows = [ordered[i] for i in distinct]
     root, present = prefix_tree(rows), np.zeros(len(counts), bool)
 
-    def walk(node: Node, row: int, own: np.ndarray, overlap: int) -> None:
-        me = distinct[row]
-        if node.high <= row or (node.joined and top(distinct[node.low]) == top(me)):
-            return
-        if 100 * min(len(own), node.most) < percent * max(len(own), node.least):
-            return
-        if len(node.run):
-            overlap += int(np.count_nonzero(present[node.run]))
-            left = min(len(own) - int(np.searchsorted(own, node.run[-1], "right")), node.most - node.depth)
-            if (100 + percent) * (overlap + left) < percent * (len(own) + node.least):
-                return
-        if not node.children:
-            if node.low != row and (100 + percent) * overlap >= percent * (len(own) + node.depth):
-                group[top(distinct[node.low])] = top(me)
-            return
-        for child in node.children:
-            walk(child, row, own, overlap)
-        if not node.joined and all(c.joined for c in node.children):
-            node.joined = len({top(distinct[c.low]) for c in node.children}) == 1
+    def walk(row: int) -> None:
+        own, me = rows[row], distinct[row]
+        waiting = [(root, 0, False)]  # a node, the overlap before it, and whether its children are done
+        while waiting:
+            node, overlap, done = waiting.pop()
+            if done:
+                if all(c.joined for c in node.children):
+                    node.joined = len({top(distinct[c.low]) for c in node.children}) == 1
+                continue
+            if node.high <= row or (node.joined and top(distinct[node.low]) == top(me)):
+                continue
+            if 100 * min(len(own), node.most) < percent * max(len(own), node.least):
+                continue
+            if len(node.run):
+                overlap += int(np.count_nonzero(present[node.run]))
+                left = min(len(own) - int(np.searchsorted(own, node.run[-1], "right")), node.most - node.depth)
+                if (100 + percent) * (overlap + left) < percent * (len(own) + node.least):
+                    continue
+            if not node.children:
+                if node.low != row and (100 + percent) * overlap >= percent * (len(own) + node.depth):
+                    group[top(distinct[node.low])] = top(me)
+                continue
+            if not node.joined:
+                waiting.append((node, overlap, True))
+            waiting.extend((child, overlap, False) for child in reversed(node.children))
 
     for row, own in enumerate(rows):
         present[own] = True
-        walk(root, row, own, 0)
+        walk(row)
         present[own] = False
     return np.array([top(i) for i in range(len(sets))])
 

@@ -127,6 +127,11 @@ def test_ngram_groups_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_a_long_chain_of_growing_copies_is_one_group():
+    labels = ngram_join.linked_groups([np.arange(n, dtype=np.uint64) for n in range(600, 1_800)], 85)
+    assert len(set(labels.tolist())) == 1
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 100)
     rng = np.random.default_rng(2)
