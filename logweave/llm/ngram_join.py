@@ -230,6 +230,25 @@ def only_likely(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> Data
     return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(keep, docs.select("doc_id", "text").schema)
 
 
+def paired_slices(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Deal the sets of large blocks out to pairs of slices (columns slice and other), so that a task holds two slices.
+
+    Sets that ``links`` ties to their block's first set are one group already
+    and have slices of their own. Each slice of the others meets every slice of
+    the block, so all pairs of sets meet but those of two tied ones.
+    """
+    tied = links.select(F.col("a").alias("node"), "b").distinct()
+    placed = members.select("node", "component", (F.length("shingles") / 8).alias("size")).join(tied, "node")
+    placed = stored(placed.select("node", "component", "size", (F.col("b") != F.col("component")).alias("apart")), "apart")
+    slices = lambda apart: F.ceil(F.sum(F.when(F.col("apart") == apart, F.col("size")).otherwise(0)) / SLICE_SHINGLES).cast("int")
+    counts = placed.groupBy("component").agg(slices(True).alias("free"), slices(False).alias("fixed")).filter("free > 0")
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    own = F.when(F.col("apart"), place("free")).otherwise(F.col("free") + place("fixed"))
+    numbered = placed.join(counts, "component").select("node", "free", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("free") + F.col("fixed") - 1)).alias("met"))
+    pairs = numbered.filter("own <> met AND least(own, met) < free").select("node", F.least("own", "met").alias("slice"), F.greatest("own", "met").alias("other"))
+    return members.select("node", "component", "shingles").join(pairs, "node")
+
+
 def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Group the documents (doc_id, text) whose sets of ``size``-word shingles are alike.
 
@@ -313,16 +332,11 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
         np.minimum.at(smallest, label, ids)
         return pa.table({"a": rows["node"], "b": pa.array(smallest[label])})
 
-    # In a block of many slices, each slice also gets the block's first set. What isn't tied to that one meets all slices.
+    # In a block of many slices, each slice also gets the block's first set. What isn't tied to that one meets the whole block.
     whole = members.filter("slices = 1 OR node <> component")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    first = members.filter("slices > 1 AND node = component").withColumn("slice", every_slice)
+    first = members.filter("slices > 1 AND node = component").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     links = stored(whole.unionByName(first).groupBy("component", "slice").applyInArrow(link, "a long, b long"), "links")
-    large = members.filter("slices > 1")
-    apart = large.join(links.join(large.select(F.col("node").alias("a"), "component"), "a").filter("b <> component").select(F.col("a").alias("node")).distinct(), "node")
-    guests = apart.withColumn("home", F.col("slice")).withColumn("slice", every_slice).filter("slice <> home").drop("home")
-    met = guests.select("component", "slice").distinct()
-    more = large.join(met, ["component", "slice"]).unionByName(guests).groupBy("component", "slice").applyInArrow(link, "a long, b long")
+    more = paired_slices(members.filter("slices > 1"), links).groupBy("component", "slice", "other").applyInArrow(link, "a long, b long")
     components = connected_components(links.unionByName(more))
 
     grouped = (nodes.join(components, F.col("leader") == F.col("node"), "left")

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -127,6 +128,25 @@ def test_ngram_groups_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_no_task_holds_more_than_two_slices_of_a_block(spark, monkeypatch, tmp_path):
+    """Two large families of copies that share passages but are no near duplicates of each other."""
+    folder, linked_groups = str(tmp_path), ngram_join.linked_groups
+
+    def measured(sets, percent):
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as file:
+            file.write(str(sum(map(len, sets))))
+        return linked_groups(sets, percent)
+
+    monkeypatch.setattr(ngram_join, "SLICE_SHINGLES", 2_000)
+    monkeypatch.setattr(ngram_join, "linked_groups", measured)
+    base = [f"w{i}" for i in range(120)]
+    families = [base, base[:50] + [f"x{i}" for i in range(18)] + base[68:]]
+    docs = spark.createDataFrame([(i, " ".join([*families[i % 2], f"end{i}"])) for i in range(200)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in ngram_join.ngram_groups(docs).collect()} == {(i, i % 2) for i in range(200)}
+    held = [int(p.read_text()) for p in tmp_path.iterdir()]
+    assert len(held) > 12 and max(held) < 3 * 2_000  # slices are dealt by hash and so differ in size
+
+
 def test_a_long_chain_of_growing_copies_is_one_group():
     labels = ngram_join.linked_groups([np.arange(n, dtype=np.uint64) for n in range(600, 1_800)], 85)
     assert len(set(labels.tolist())) == 1
