@@ -19,28 +19,41 @@ from logweave.llm.secret_scan import redact, scan_secrets
 from logweave.llm.storage import stored
 from logweave.sources.tables import read_table
 
+#: Tells the rows of a stage apart.
+ROW = "_row"
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_good(docs, train_quality_model(docs, read_table(spark, tables_dir, "labels")))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a number for each row: a doc_id may be null or stand in several rows."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of every group whose sets of five-word shingles are alike to 80 % or more."""
-    others = ngram_groups(docs, size=5, percent=80).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    rows = numbered(docs)
+    groups = ngram_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), size=5, percent=80).withColumnRenamed("doc_id", ROW)
+    named = stored(groups.select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW), "groups")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
+    others = stored(named.join(first, ROW, "left_anti").select(ROW), "others")
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark."""
-    return redact(docs, scan_secrets(docs))
+    rows = numbered(docs)
+    return redact(rows, scan_secrets(rows.select(F.col(ROW).alias("doc_id"), "text")), key=ROW).select(*docs.columns)
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, key=ROW).filter("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
+    return rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

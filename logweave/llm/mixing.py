@@ -82,7 +82,7 @@ def with_best_offset(rates: DataFrame, tries: int = 32) -> DataFrame:
             .withColumn("sum_before", F.col("sum_before") + F.col("start")).drop("_name", "start"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, seed: int = 11) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, seed: int = 11, key: str | None = None) -> DataFrame:
     """Decide how often each document (doc_id, text, source) is taken, so that sources meet their targets in words.
 
     Returns doc_id, source, size, source_size, target (of its source), rate
@@ -90,11 +90,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     words. Rates become whole copies by systematic rounding: documents stand in
     a row by size, then by a hash, and one is taken whenever the running sum of
     rates passes a whole number. Reruns agree. Texts without words,
-    and null ones, have size 0 and are taken once. Other columns are ignored.
+    and null ones, have size 0 and are taken once. Where ids are null or repeat,
+    ``key`` names a column that tells the rows apart; it is returned too. Other
+    columns are ignored.
     """
+    ids = ["doc_id", key] if key else ["doc_id"]
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = stored(docs.select("doc_id", "source", words.alias("size"), F.pmod(place, F.lit(PARTS)).cast("int").alias("part"), place.alias("place")), "sizes")
+    place = F.xxhash64(F.lit(seed), "doc_id", *(["text"] if key else []))
+    sized = stored(docs.select(*ids, "source", words.alias("size"), F.pmod(place, F.lit(PARTS)).cast("int").alias("part"), place.alias("place")), "sizes")
     parts = stored(sized.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("docs")), "size-parts")
     alike = parts.groupBy("source", "size").agg(F.sum("docs").alias("docs"))
     sources = alike.groupBy("source").agg(F.sum(F.col("docs") * F.col("size")).alias("source_size"))
@@ -112,11 +115,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
               .join(rates, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
               .select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("part").alias("_part"), "rate", "sum_before", "docs_before"))
 
-    in_part = Window.partitionBy("source", "size", "part").orderBy("place", "doc_id")
+    in_part = Window.partitionBy("source", "size", "part").orderBy("place", *ids)
     numbered = sized.withColumn("number", F.row_number().over(in_part))
     joined = numbered.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("part") == F.col("_part")))
     upto = lambda n: F.floor(F.col("sum_before") + F.col("rate") * (F.col("docs_before") + n))
     copies = F.coalesce(upto(F.col("number")) - upto(F.col("number") - 1), F.lit(1)).cast("bigint")
-    taken = joined.select("doc_id", "source", "size", "rate", F.least(copies, F.lit(most)).alias("copies"))
+    taken = joined.select(*ids, "source", "size", "rate", F.least(copies, F.lit(most)).alias("copies"))
     return (taken.join(known, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target", "rate", "copies"))
+            .select(*ids, "source", "size", "source_size", "target", "rate", "copies"))

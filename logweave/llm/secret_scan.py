@@ -170,11 +170,12 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
                                                .otherwise(a["kind"] - b["kind"])).alias("spans"), "base_sha256")
 
 
-def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]", key: str = "doc_id") -> DataFrame:
     """Replace the spans of each document's text by ``mark``; ``n_chars``, if there, follows.
 
-    ``spans`` has one row for each doc_id that needs it; overlapping spans
-    become one mark.
+    ``spans`` has one row for each document that needs it; its doc_id is the
+    value of ``key`` in ``docs``, which must differ between different texts.
+    Overlapping spans become one mark.
     """
     def replaced(text, found):
         step = lambda state, s: F.struct(
@@ -185,7 +186,7 @@ def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFra
                            lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
 
     found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_found_id"), F.col("spans").alias("_found"))
-    joined = docs.join(found.dropDuplicates(["_found_id"]), F.col("doc_id").eqNullSafe(F.col("_found_id")), "left")
+    joined = docs.join(found.dropDuplicates(["_found_id"]), F.col(key).eqNullSafe(F.col("_found_id")), "left")
     text = F.when(F.col("_found").isNull() | F.col("text").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("_found")))
     changed = joined.withColumn("text", text).drop("_found_id", "_found")
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed

@@ -25,3 +25,17 @@ def test_copies_of_four_fifths_are_near_duplicates(spark):
     rows = [(base + i, " ".join(f"w{base}x{k}" for k in range(n + 4)), "en", "s", 0) for base, cut in ((10, 82), (20, 78)) for i, n in enumerate((100, cut))]
     docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [10, 20, 21]
+
+
+def test_rows_with_repeated_and_null_ids_are_told_apart(spark):
+    """Texts and credentials are made up."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in ((None, texts[0]), (None, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[2]), (7, texts[3]))], SCHEMA)
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == texts
+
+    secrets = [f"{'so ' * i}password=made{i}up then {i}" for i in range(6)]
+    docs = spark.createDataFrame([(None if i % 2 else 7, t, "en", "s", len(t)) for i, t in enumerate(secrets)], SCHEMA)
+    assert sorted(r.text for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()) == sorted(f"{'so ' * i}[secret] then {i}" for i in range(6))
+
+    docs = spark.createDataFrame([(None if i % 2 else 7, f"{i} two three", "en", "s", 0) for i in range(40)], SCHEMA)
+    assert sorted(r.text for r in corpus_pipeline.repeat_to_weights(spark, docs, "").collect()) == sorted(f"{i} two three" for i in range(40))
