@@ -19,19 +19,21 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings worth testing: 20 or more characters of the usual encodings, with a digit.
+#: Strings worth testing: 20 or more characters of the usual encodings.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Alphabets from small to large: hexadecimal, base 32, base 36, alphanumeric, base 64 and its URL form.
+#: Alphabets from small to large: hexadecimal, base 32, base 36, letters, alphanumeric, base 64 and its URL form.
 ALPHABETS = tuple({c: i for i, c in enumerate(a)} for a in (
-    DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER + DIGITS,
-    UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"))
+    DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER,
+    UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"))
 #: Strings of similar length are judged together: one band for every 8 characters up to 256.
 BANDS, BAND_WIDTH = 32, 8
 #: Evidence against randomness in steps of a tenth of a decimal logarithm.
 STEPS = 200
 FALSE_SHARE = 0.1
+#: Per alphabet, evidence that prose hardly ever stays below, in strings of under 40 characters and in longer ones.
+RARE_IN_PROSE, RARE_IN_LONG_PROSE = (10, 10, 3, 5, 5, 10, 10, 10, 10), 10
 
 
 def normal_tail(z: float) -> float:
@@ -91,8 +93,6 @@ def tested_strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[tup
     """
     for m in CANDIDATE.finditer(text):
         string = m[0]
-        if not any(c in DIGITS for c in string):
-            continue
         used = set(string)
         encoding = next((k for k, a in enumerate(ALPHABETS) if used <= a.keys()), None)
         if encoding is None:
@@ -133,7 +133,9 @@ def accepted_evidence(tested: DataFrame, false_share: float = FALSE_SHARE) -> di
     What prose reaches by chance in the same alphabet and length tells how many
     of the strings up to a level are false finds; the level is the highest one
     that keeps their share at ``false_share``. Short strings, which prose
-    imitates easily, so need much purer randomness than long ones. There are at
+    imitates easily, so need much purer randomness than long ones. One more
+    false find is assumed than was seen, but not at levels that are rare in
+    prose anyway, so that a single random string is found too. There are at
     most len(ALPHABETS) * BANDS strata of STEPS levels, whatever the input.
     """
     counts = (tested.select(F.explode("tested").alias("t")).select("t.*")
@@ -145,7 +147,9 @@ def accepted_evidence(tested: DataFrame, false_share: float = FALSE_SHARE) -> di
         levels[row.stratum, row.level] = row.strings, row.prose
     accepted = {}
     for stratum, (strings, prose) in enumerate(levels.cumsum(axis=1).transpose(0, 2, 1)):
-        good = np.flatnonzero((strings > 0) & (prose + 1 <= false_share * strings))
+        encoding, band = divmod(stratum, BANDS)
+        unseen = np.arange(STEPS) > (RARE_IN_PROSE[encoding] if band * BAND_WIDTH < 40 else RARE_IN_LONG_PROSE)
+        good = np.flatnonzero((strings > 0) & (prose + unseen <= false_share * strings))
         if len(good):
             accepted[stratum] = int(good[-1])
     return accepted

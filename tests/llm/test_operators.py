@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import string
 import uuid
 import zlib
 
@@ -195,6 +196,16 @@ def test_secret_spans(spark):
     assert redacted == {0: "é [secret]' and [secret]", 1: "token = abc, [secret]", 2: texts[2]}
 
 
+@pytest.mark.parametrize("characters", [string.ascii_letters + string.digits, string.ascii_letters])
+def test_a_lone_random_key_is_found(spark, characters):
+    """Made-up keys, with and without digits, among prose and long words."""
+    key = "".join(random.Random(1).choices(characters, k=24))
+    texts = [f"{text(1)} {key} {text(2)}", f"{text(3)} internationalizations {text(4)}", f"{text(5)} Donaudampfschifffahrtsgesellschaft {text(6)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(secret_scan.KINDS[s["kind"]], texts[r.doc_id][s["start"]:s["end"]]) for s in r.spans] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {0: [("random", key)], 1: [], 2: []}
+
+
 def test_random_strings_are_told_from_words():
     pick, alphabet = random.Random(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     strange = [secret_scan.evidence_against_randomness([pick.randrange(62) for _ in range(40)], 62) for _ in range(300)]
