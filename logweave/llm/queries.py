@@ -1,7 +1,7 @@
-"""The operators of this package over a folder of tables (documents, labels, embeddings).
+"""The operators of this package over a folder of tables (documents, labels, embeddings, pages).
 
 Each function takes (spark, tables_dir) and returns one row for each document,
-or one for each answer of a search. Tokenizer files lie in the folder that the
+vector or page, or one for each answer of a search. Tokenizer files lie in the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.byte_bpe import encode_documents
+from logweave.llm.centroid_clusters import cluster_vectors
 from logweave.llm.language_id import identify_languages, train_language_model
+from logweave.llm.main_text import main_texts
 from logweave.llm.mixing import mix_sources
 from logweave.llm.ngram_join import ngram_groups
 from logweave.llm.quality import quality_rules, train_quality_model
 from logweave.llm.secret_scan import KINDS, scan_secrets
+from logweave.llm.token_alignment import align_tokens
 from logweave.llm.token_counts import count_tokens
 from logweave.llm.token_files import through_token_files
 from logweave.llm.toxicity import score_toxicity, train_toxicity_model
@@ -99,3 +102,18 @@ def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with nearly the same word 4-grams."""
     return ngram_groups(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the vectors with 64 components."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, size=64, rounds=5, seed=2)
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in each document."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
