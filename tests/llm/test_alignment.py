@@ -52,7 +52,7 @@ def aligned_by_hand(texts, folder):
             (*f[:3], len(f[3]), sum(times[link] == most[link[1]] for link in f[3]), sum(times[link] for link in f[3]), f[4]) for f in found]
 
 
-@pytest.mark.parametrize("slice_bytes", [400, 12_000_000])
+@pytest.mark.parametrize("slice_bytes", [400, 1_500_000])
 def test_alignment_equals_comparing_all_tokens(spark, tokenizers, monkeypatch, slice_bytes):
     monkeypatch.setattr(token_alignment, "SLICE_BYTES", slice_bytes)
     pick = random.Random(4)
