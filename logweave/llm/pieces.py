@@ -16,8 +16,10 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space beside other white space belongs to a run, which must stay whole.
 SPACE_IN_RUN = re.compile(r" \s|[^\S ] ")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Characters of text whose new pieces are worked on together, and pieces that a worker remembers for good.
-GROUP_CHARS, REMEMBERED = 8_000_000, 900_000
+#: Characters of text whose new pieces are worked on together, and about how many bytes of pieces a worker remembers for good.
+GROUP_CHARS, REMEMBERED_BYTES = 8_000_000, 200_000_000
+#: What a piece takes beside its characters.
+PIECE_BYTES = 200
 
 
 def cut(text: str) -> list[str]:
@@ -37,33 +39,36 @@ class PieceTable:
         self.first: dict[str, Any] = {}
         self.later: dict[str, Any] = {}
         self.passing: list[tuple[dict[str, Any], str]] = []
+        self.held = 0
         self.marks = dict(zip(".,", evaluate([".", ","]), strict=True))
 
-    def learn(self, texts: list[str]) -> None:
-        """Work out the pieces of ``texts``. Common pieces come early and stay; once the table is full, others stay until the next call."""
+    def learn(self, texts: list[list[str]]) -> None:
+        """Work out the pieces of cut ``texts``. Common pieces come early and stay; once the table is full, others stay until the next call."""
         for table, piece in self.passing:
             del table[piece]
         self.passing = []
         later: set[str] = set()
         first: set[str] = set()
-        for text in texts:
-            head, *rest = cut(text)
-            first.add(head)
-            later.update(rest)
-        full = len(self.first) + len(self.later) > REMEMBERED
+        for pieces in texts:
+            first.add(pieces[0])
+            later.update(pieces)
+        full = self.held > REMEMBERED_BYTES
         for table, found, space in ((self.first, first, ""), (self.later, later, " ")):
-            new = found - table.keys()
+            new = found.difference(table)
             marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-            plain = list((new.difference(marked) | {p[:-1] for p in marked}) - table.keys())
+            plain = list((new.difference(marked) | {p[:-1] for p in marked}).difference(table))
             table.update(zip(plain, self.evaluate([space + p for p in plain]), strict=True))
             table.update((p, table[p[:-1]] + self.marks[p[-1]]) for p in marked)
             if full:
                 self.passing += [(table, p) for p in {*plain, *marked}]
+            else:
+                self.held += sum(len(p) + PIECE_BYTES for found in (plain, marked) for p in found)
 
-    def values(self, text: str) -> list[Any]:
+    def values(self, pieces: list[str]) -> list[Any]:
         """The values of a learned text's pieces, in order."""
-        head, *rest = cut(text)
-        return [self.first[head], *map(self.later.__getitem__, rest)]
+        found = list(map(self.later.__getitem__, pieces))
+        found[0] = self.first[pieces[0]]
+        return found
 
 
 def text_groups(batch: pa.RecordBatch, max_chars: int = GROUP_CHARS) -> Iterator[pa.RecordBatch]:
@@ -88,7 +93,7 @@ def with_values(batches: Iterable[pa.RecordBatch], table: PieceTable, max_rows:
     """Rows of ``batches`` (with a text column) and the values of each text's pieces; null texts are empty."""
     for batch in batches:
         for group in text_groups(batch):
-            texts = [t or "" for t in group.column("text").to_pylist()]
+            texts = [cut(t or "") for t in group.column("text").to_pylist()]
             table.learn(texts)
             for start in range(0, len(texts), max_rows):
                 yield group.slice(start, max_rows), [table.values(t) for t in texts[start:start + max_rows]]

@@ -29,6 +29,8 @@ from logweave.llm.storage import stored
 from logweave.session import scratch_dir
 
 DICTIONARY_BYTES, DICTIONARY_ROWS = 64 << 10, 1_000
+#: Of a sampled document, the dictionary learns from so many pieces of so many bytes, spread over all its ids.
+SAMPLE_PIECES, SAMPLE_BYTES = 4, 1 << 10
 PACK_ROWS, PACK_BYTES = 512, 1 << 20
 LEVEL = 3
 PACKS = "part int, first_id {id}, docs array<{id}>, begins array<bigint>, tokens array<bigint>, before bigint, dictionary string, data binary"
@@ -37,7 +39,8 @@ PACKS = "part int, first_id {id}, docs array<{id}>, begins array<bigint>, tokens
 class LibraryEncoder:
     """Encodes pieces of text with the tokenizers library, many to a call."""
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, number: str):
+        self.number = number
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -46,7 +49,7 @@ class LibraryEncoder:
         self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in ids], bool)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece as little-endian 32-bit numbers.
+        """Ids of each piece as little-endian numbers.
 
         Pieces with one space, at their start, are encoded in rows of 256 and
         told apart by the tokens that begin with a space; others go alone.
@@ -57,23 +60,30 @@ class LibraryEncoder:
         for top in range(0, len(rows), 16):
             texts = ["".join([pieces[i] for i in row]) for row in rows[top:top + 16]]
             for row, encoding in zip(rows[top:top + 16], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                ids = np.array(encoding.ids, "<u4")
-                begins = np.flatnonzero(self.starts[ids])
-                for i, part in zip(row, np.split(ids, begins[1:]), strict=True):
-                    found[i] = part.tobytes()
+                ids = np.array(encoding.ids, self.number)
+                data, begins = ids.tobytes(), (np.flatnonzero(self.starts[ids]) * ids.itemsize).tolist()
+                for i, start, end in zip(row, begins, [*begins[1:], len(data)], strict=True):
+                    found[i] = data[start:end]
         rest = sorted(set(range(len(pieces))) - set(plain))
         for i, encoding in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False), strict=True):
-            found[i] = np.array(encoding.ids, "<u4").tobytes()
+            found[i] = np.array(encoding.ids, self.number).tobytes()
         return found
 
 
-def library_encoder(description: str) -> Callable[[list[str]], list[bytes]]:
-    return LibraryEncoder(description).encode_pieces
+def wide_encoder(description: str) -> Callable[[list[str]], list[bytes]]:
+    return LibraryEncoder(description, "<u4").encode_pieces
 
 
-def narrow(ids: bytes, width: int) -> bytes:
-    """32-bit ids in ``width`` bytes each."""
-    return ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+def narrow_encoder(description: str) -> Callable[[list[str]], list[bytes]]:
+    return LibraryEncoder(description, "<u2").encode_pieces
+
+
+def spread_sample(ids: bytes) -> bytes:
+    """All ids of a short document, or pieces from its beginning to its end."""
+    if len(ids) <= SAMPLE_PIECES * SAMPLE_BYTES:
+        return ids
+    starts = np.linspace(0, len(ids) - SAMPLE_BYTES, SAMPLE_PIECES).astype(int) // 4 * 4
+    return b"".join(ids[s:s + SAMPLE_BYTES] for s in starts)
 
 
 def widen(data: bytes, width: int) -> bytes:
@@ -101,22 +111,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     spark = docs.sparkSession
     description = spark.sparkContext.broadcast(read_description(spark, tokenizer_file))
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
     width = 2 if Tokenizer.from_str(description.value).get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
+    end = b"" if end_id is None else end_id.to_bytes(width, "little")
+    encoder = narrow_encoder if width == 2 else wide_encoder
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-        for rows, values in with_values(batches, shared_table(library_encoder, description.value)):
-            yield rows, [narrow(b"".join(v) + end, width) for v in values]
+        for rows, values in with_values(batches, shared_table(encoder, description.value)):
+            yield rows, [b"".join(v) + end for v in values]
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids in encoded(batches):
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(map(spread_sample, ids), pa.binary())], ["doc_id", "ids"])
 
-    # Sample texts are cut where a dictionary no longer gains from them; the files hold whole texts.
-    sample = hash_sample(docs.select("doc_id", "text"), DICTIONARY_ROWS).withColumn("text", F.substring("text", 1, 4_000))
+    sample = hash_sample(docs.select("doc_id", "text"), DICTIONARY_ROWS).limit(DICTIONARY_ROWS)
     rows = sample.mapInArrow(serialize, f"doc_id {kind}, ids binary").collect()
-    dictionary = train_dictionary(sorted(bytes(r.ids) for r in rows)[:DICTIONARY_ROWS])
+    dictionary = train_dictionary(sorted(bytes(r.ids) for r in rows))
     shared = spark.sparkContext.broadcast(dictionary)
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
