@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -36,6 +37,7 @@ class Vocabulary:
         ids = model["vocab"]
         spelled = {i: bytes(to_byte[c] for c in token) for token, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
+        self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         spelled |= {i: token.encode() for token, i in self.special.items()}
         self.spelling = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.size = len(self.spelling)
@@ -122,11 +124,10 @@ class Vocabulary:
 
     def parts(self, piece: str) -> list[str | int]:
         """The pre-tokens and special tokens of a piece."""
-        for text, token in self.special.items():
-            if text in piece:
-                before, _, rest = piece.partition(text)
-                return [*self.parts(before), token, *self.parts(rest)]
-        return PRE_TOKEN.findall(piece)
+        if not any(text in piece for text in self.special):
+            return PRE_TOKEN.findall(piece)
+        texts = self.split_special.split(piece)
+        return [part for i, text in enumerate(texts) for part in ([self.special[text]] if i % 2 else PRE_TOKEN.findall(text))]
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that aren't UTF-8 become U+FFFD."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from logweave.llm.text_blocks import TextBlock, char_ngrams, segment_sums, text_blocks, word_ngrams
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class NgramFeatures:
@@ -55,11 +59,12 @@ class Example:
     shares: np.ndarray
 
 
-def collect_examples(labelled: DataFrame, features: NgramFeatures, max_rows: int) -> list[Example]:
-    """Sparse rows of labelled texts (columns doc_id, text, label), at most ``max_rows``, in a fixed order.
+def fit_on_sample(labelled: DataFrame, features: NgramFeatures, max_rows: int, fit: Callable[[list[Example]], Model]) -> Model:
+    """What ``fit`` makes of labelled texts (columns doc_id, text, label), at most ``max_rows``, in a fixed order.
 
-    Give it a sample of about that size (``hash_sample``): the executors turn
-    texts into sparse rows, so only those reach the driver.
+    Give it a sample of about that size (``hash_sample``). All executors turn
+    texts into sparse rows, and one task learns from these; the driver gets
+    only the model.
     """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,16 +77,21 @@ def collect_examples(labelled: DataFrame, features: NgramFeatures, max_rows: int
 
     kind = labelled.schema["label"].dataType.simpleString()
     id_kind = labelled.schema["doc_id"].dataType.simpleString()
-    rows_found = (labelled.select("doc_id", "text", "label")
-                  .mapInArrow(rows, f"doc_id {id_kind}, label {kind}, buckets binary, shares binary").collect())
-    rows_found.sort(key=lambda r: (r.doc_id is None, r.doc_id, str(r.label), r.buckets))
-    return [Example(r.label, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32))
-            for r in rows_found[:max_rows]]
+    sparse = labelled.select("doc_id", "text", "label").mapInArrow(rows, f"doc_id {id_kind}, label {kind}, buckets binary, shares binary")
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+        found.sort(key=lambda r: (r[0] is None, r[0] or 0, str(r[1]), r[2]))
+        model = fit([Example(label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)) for _, label, buckets, shares in found])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    models = sparse.limit(max_rows).repartition(1).mapInArrow(learn, "model binary").collect()
+    return pickle.loads(models[0].model) if models else fit([])
 
 
 def hash_sample(df: DataFrame, max_rows: int, seed: int = 17) -> DataFrame:
-    """About nine tenths of ``max_rows`` rows, or all if there are fewer, picked by a hash of doc_id."""
+    """About nine tenths of ``max_rows`` rows, or all if there are fewer, picked by a hash of doc_id and, if there, text."""
     share = 0.9 * max_rows / max(1, df.count())
     if share >= 1 or df.isEmpty():
         return df
-    return df.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id", *(c for c in ("text",) if c in df.columns)), F.lit(1_000_000)) < int(share * 1_000_000))

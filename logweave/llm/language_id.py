@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.hashed_features import Example, NgramFeatures, collect_examples, hash_sample
+from logweave.llm.hashed_features import Example, NgramFeatures, fit_on_sample, hash_sample
 
 FEATURES = NgramFeatures(char_sizes=(2, 3, 4), words=False, bits=16)
 MAX_TRAINING_ROWS = 3_000
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def fit_languages(examples: list[Example], dimensions: int = 16, epochs: int = 5
 def train_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Fit on a sample of at most ``max_rows`` documents (doc_id, text, lang) with text and language."""
     known = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", F.col("lang").alias("label"))
-    return fit_languages(collect_examples(hash_sample(known, max_rows), FEATURES, max_rows))
+    return fit_on_sample(hash_sample(known, max_rows), FEATURES, max_rows, fit_languages)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.hashed_features import Example, NgramFeatures, collect_examples, hash_sample
+from logweave.llm.hashed_features import Example, NgramFeatures, fit_on_sample, hash_sample
 
 FEATURES = NgramFeatures(char_sizes=(3, 5), words=True, bits=18)
 SYMBOLS = b"#*$%&|<>"
@@ -87,7 +87,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     """Fit on a sample of at most ``max_rows`` documents that ``labels`` (doc_id, quality) marks 0 or 1."""
     marked = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
     sample = F.broadcast(hash_sample(marked, max_rows))  # at most max_rows pairs of numbers
-    return fit_quality(collect_examples(docs.select("doc_id", "text").join(sample, "doc_id"), FEATURES, max_rows))
+    return fit_on_sample(docs.select("doc_id", "text").join(sample, "doc_id"), FEATURES, max_rows, fit_quality)
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +93,8 @@ def tested_strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[tup
     The stratum joins the inferred alphabet with the band of lengths. The prose
     is text before or after the candidate, as far as the same alphabet has it.
     """
+    starts = [start for start, _, _ in known]
+    furthest = [0, *accumulate((end for _, end, _ in known), max)]  # end of the known spans that begin before each one
     for m in CANDIDATE.finditer(text):
         string = m[0]
         used = set(string)
@@ -104,7 +108,7 @@ def tested_strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[tup
         yield (m.start(), m.end(), encoding * BANDS + min(n // BAND_WIDTH, BANDS - 1),
                evidence_against_randomness([places[c] for c in string], len(places)),
                evidence_against_randomness(around, len(places)) if len(around) == n else -1,
-               not any(a < m.end() and m.start() < b for a, b, _ in known))
+               furthest[bisect_left(starts, m.end())] <= m.start())
 
 
 SPAN = "struct<`start`:bigint,`end`:bigint,kind:int>"

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweave.llm import byte_bpe, language_id, mixing, ngram_join, quality, secret_scan, token_counts, token_files, toxicity, vector_search
+from logweave.llm import byte_bpe, hashed_features, language_id, mixing, ngram_join, pieces, quality, secret_scan, token_counts, token_files, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, `start` int, component_id int, features int"
 WORDS = "the cat sat on a mat while rain fell over green hills near old stone walls and quiet rivers ran past".split()
@@ -229,3 +229,38 @@ def test_models_on_held_out_rows(spark, data_root):
     assert verdicts.filter("NOT base_failed").agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.85
     scores = toxicity.score_toxicity(docs.filter(held), toxicity.train_toxicity_model(docs.filter(~held), labels)).join(labels, "doc_id")
     assert scores.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
+
+
+def test_many_special_tokens_in_one_piece(spark, tokenizer_file):
+    docs = spark.createDataFrame([(1, "a<|endoftext|>" * 2_000 + "b")], "doc_id long, text string")
+    row = byte_bpe.encode_documents(docs, tokenizer_file).first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == Tokenizer.from_file(tokenizer_file).encode("a<|endoftext|>" * 2_000 + "b", add_special_tokens=False).ids
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, text(i), "en") for i in range(5)] + [(9, "½ 12 ² Ⅷ", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, language_id.train_language_model(docs)).collect()}
+    assert found == {**dict.fromkeys(range(5), "en"), 9: "und"}
+
+
+def test_remembered_pieces_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 5_000)
+    table = pieces.PieceTable(lambda found: [p.encode() for p in found])
+    for i in range(50):
+        texts = [pieces.cut(f"{i}{'x' * 2_000} then {i}.")]
+        table.learn(texts)
+        assert b"".join(table.values(texts[0])).decode() == " ".join(texts[0])
+    assert sum(map(len, (*table.first, *table.later))) < 15_000  # the limit, and the pieces of two calls
+
+
+def test_known_spans_shadow_random_strings():
+    """Spans of known forms may overlap each other; the search for random strings skips what any of them covers."""
+    key = hashlib.sha256(b"made up").hexdigest()
+    texts = f"token={key} " * 3 + f"Q{key.upper()}x"
+    known = secret_scan.known_secrets(texts)
+    assert [fresh for *_, fresh in secret_scan.tested_strings(texts, known)] == [False] * 3 + [True]
+
+
+def test_a_repeated_id_does_not_fill_the_sample(spark):
+    docs = spark.createDataFrame([(7, f"text {i}") for i in range(20_000)], "doc_id long, text string")
+    assert 500 < hashed_features.hash_sample(docs, 1_000).count() < 1_300
