@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.storage import stored
+from logweave.llm.storage import stored, unused_name
 
 #: Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -193,8 +193,9 @@ def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]", key: str =
         return F.aggregate(found, F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at")), step,
                            lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
 
-    found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_found_id"), F.col("spans").alias("_found"))
-    joined = docs.join(found.dropDuplicates(["_found_id"]), F.col(key).eqNullSafe(F.col("_found_id")), "left")
-    text = F.when(F.col("_found").isNull() | F.col("text").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("_found")))
-    changed = joined.withColumn("text", text).drop("_found_id", "_found")
+    owner, listed = unused_name(docs, "span_owner"), unused_name(docs, "span_list")
+    found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias(owner), F.col("spans").alias(listed))
+    joined = docs.join(found.dropDuplicates([owner]), F.col(key).eqNullSafe(F.col(owner)), "left")
+    text = F.when(F.col(listed).isNull() | F.col("text").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col(listed)))
+    changed = joined.withColumn("text", text).drop(owner, listed)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed

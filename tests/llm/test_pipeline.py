@@ -39,3 +39,23 @@ def test_rows_with_repeated_and_null_ids_are_told_apart(spark):
 
     docs = spark.createDataFrame([(None if i % 2 else 7, f"{i} two three", "en", "s", 0) for i in range(40)], SCHEMA)
     assert sorted(r.text for r in corpus_pipeline.repeat_to_weights(spark, docs, "").collect()) == sorted(f"{i} two three" for i in range(40))
+
+
+def test_stages_on_clashing_columns_nulls_and_empty_tables(spark, data_root):
+    """Further columns called like those that stages add pass through. Texts and credentials are made up."""
+    tables = os.path.join(data_root, "sf0.001")
+    more = "row_number int, copies int, copy int, span_list int, span_owner int, size int, component_id int"
+    rows = [(1, None), (2, ""), (3, "password=madeup1 " + "far away " * 40), (None, None), (3, " ".join(f"w{k}" for k in range(90)))]
+    docs = spark.createDataFrame([(i, t, None, "s", None, *range(7)) for i, t in rows], f"{SCHEMA}, {more}")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, tables)
+        assert found.columns == docs.columns
+        assert {tuple(r)[5:] for r in found.collect()} <= {tuple(range(7))}
+        kept = {r.text for r in found.collect()}
+        if name == "quality_rules":
+            assert None not in kept and "" not in kept
+        elif name == "secret_scan":
+            assert None in kept and "[secret] " + "far away " * 40 in kept
+        elif name == "near_duplicates":
+            assert kept == {t for _, t in rows} and found.count() == len(rows)
+        assert stage(spark, docs.filter("false"), tables).count() == 0
