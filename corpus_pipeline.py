@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents for the
 next one, which reads them from storage. All but the last keep the columns of
-``documents``.
+``documents``, whatever further ones there are.
+
+Decisions hold for rows, so ids may be null or repeated. Documents without text
+fail the quality rules. Should a later stage meet some, they are near duplicates
+of nothing, hold no secret, add nothing to the mix, and have no tokens. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,44 +21,42 @@ from logweave.llm.ngram_join import ngram_groups
 from logweave.llm.quality import keep_good, train_quality_model
 from logweave.llm.queries import tokenizer_file
 from logweave.llm.secret_scan import redact, scan_secrets
-from logweave.llm.storage import stored
+from logweave.llm.storage import stored, unused_name
 from logweave.sources.tables import read_table
 
-#: Tells the rows of a stage apart.
-ROW = "_row"
-
-
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_good(docs, train_quality_model(docs, read_table(spark, tables_dir, "labels")))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, written with a number for each row: a doc_id may be null or stand in several rows."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, written with a number for each row, and that column's name: a doc_id may be null or stand in several rows."""
+    row = unused_name(docs, "row_number")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of every group whose sets of five-word shingles are alike to 80 % or more."""
-    rows = numbered(docs)
-    groups = ngram_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), size=5, percent=80).withColumnRenamed("doc_id", ROW)
-    named = stored(groups.select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW), "groups")
-    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
-    others = stored(named.join(first, ROW, "left_anti").select(ROW), "others")
-    return rows.join(others, ROW, "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    groups = ngram_groups(rows.select(F.col(row).alias("doc_id"), "text"), size=5, percent=80).withColumnRenamed("doc_id", row)
+    named = stored(groups.select(row, "component_id").join(rows.select(row, "doc_id"), row), "groups")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row))
+    others = stored(named.join(first, row, "left_anti").select(row), "others")
+    return rows.join(others, row, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark."""
-    rows = numbered(docs)
-    return redact(rows, scan_secrets(rows.select(F.col(ROW).alias("doc_id"), "text")), key=ROW).select(*docs.columns)
+    rows, row = numbered(docs)
+    return redact(rows, scan_secrets(rows.select(F.col(row).alias("doc_id"), "text")), key=row).select(*docs.columns)
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    rows = numbered(docs)
-    copies = mix_sources(rows, key=ROW).filter("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
-    return rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows, row = numbered(docs)
+    times = unused_name(rows, "copies")
+    copies = mix_sources(rows, key=row).filter("copies > 0").select(row, F.col("copies").cast("int").alias(times))
+    return rows.join(copies, row).withColumn(unused_name(rows, "copy"), F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
