@@ -1,4 +1,4 @@
-"""Command line: ``python -m logweave JOB --tables DIR --out DIR [--proxy-logs PATH ...] [--master URL]``."""
+"""Command line: ``python -m logweave JOB --out DIR [--tables DIR] [--proxy-logs PATH ...] [--master URL]``."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from logweave.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="logweave", description="Run a log analytics job.")
     parser.add_argument("job", help="job name, e.g. bytes_by_url")
-    parser.add_argument("--tables", required=True, help="folder with <table>.parquet datasets")
+    parser.add_argument("--tables", help="folder with <table>.parquet datasets")
     parser.add_argument("--out", required=True, help="folder for the job's outputs")
     for kind in ("proxy", "web", "flow"):
-        parser.add_argument(f"--{kind}-logs", help=f"folder or glob of {kind} log files, read instead of their table")
+        parser.add_argument(f"--{kind}-logs", help=f"file, folder or glob of {kind} log files, read instead of their table")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     spark = build_session(args.master)

@@ -92,6 +92,19 @@ class Layout:
         return Template.parse(self.template)
 
 
+#: The layouts of files that come without a layouts table.
+DEFAULT_LAYOUTS = {
+    PROXY_ACCESS: Layout(PROXY_ACCESS, "template", (
+        '%>a %ui %un [%tl] "%rm %ru HTTP/%rv" %Hs %<st "%{Referer}>h" "%{User-Agent}>h" %tr %<sb "%{Content-Length}<h" "%{Range}>h"'
+        ' %Ss %Sh %rb %<a %hc_tag %lp %drs Via:"%{Via}>h" %lcse %reqid %{X-Request-Id}>h'), None, ("%<st",)),
+    WEB_ACCESS: Layout(WEB_ACCESS, "template", (
+        '$remote_addr - $remote_user [$time_local] "$request"  "$scheme://$http_host" $status $body_bytes_sent $request_time'
+        ' "$http_referer" "$http_user_agent" $ssl_protocol $ssl_cipher $upstream_addr $upstream_status $upstream_response_time'
+        ' $request_id $conn_state'), None, ("$body_bytes_sent",)),
+    FLOW_COUNTERS: Layout(FLOW_COUNTERS, "delimited", "$channel $flow $post_flow $visit", " ", ("$flow", "$post_flow", "$visit")),
+}
+
+
 def load_layout(layouts: DataFrame, name: str) -> Layout:
     """Read one layout of the layouts reference table; KeyError if there is none of that name."""
     row = layouts.filter(F.col("layout_name") == name).first()

@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the collector's tables and writes its outputs.
 
 The jobs of LOG_JOBS also read log files, plain or gzip: ``logs`` then names
-a folder or glob for each kind of log (proxy, web, flow), and the tables
-folder only needs the ``layouts`` table.
+a file, folder or glob for each kind of log (proxy, web, flow), and no tables
+folder is needed.
 
 A run writes under ``out_dir`` (new folders only; it refuses to replace
 existing output): ``result/`` (Parquet), and where the job has
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from logweave.operators.sinks import render_join_report, render_report
 from logweave.plans import flow_jobs, formats, proxy_jobs, queries, web_jobs
-from logweave.plans.layouts import FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS, Layout
+from logweave.plans.file_jobs import counter_files, log_lines
+from logweave.plans.layouts import DEFAULT_LAYOUTS, FLOW_COUNTERS, PROXY_ACCESS, WEB_ACCESS, Layout
 from logweave.sources.tables import read_table
-from logweave.sources.text_files import folder_and_glob, scan_files, scan_lines
 
-#: For each kind of log that comes from files: a folder or glob.
+#: For each kind of log that comes from files: a file, folder or glob.
 Logs = Mapping[str, str] | None
 
 
@@ -48,28 +48,29 @@ def write_log_files(df: DataFrame, path: str, text: str = "text") -> None:
         .partitionBy("source").text(path)
 
 
-def _lines(spark: SparkSession, tables_dir: str, table: str, path: str | None) -> DataFrame:
-    """Raw lines of the log files at ``path``, or of a collector's table."""
+def _source(spark: SparkSession, tables_dir: str | None, logs: Logs, kind: str, table: str, layout: str) -> tuple[DataFrame, Layout]:
+    """Lines (or counter files) of one kind and their layout: from log files if ``logs`` names any, else from the tables."""
+    path = (logs or {}).get(kind)
     if path is None:
-        return read_table(spark, tables_dir, table)
-    return scan_lines(spark, *folder_and_glob(path)).withColumnRenamed("value", "line")
+        if tables_dir is None:
+            raise ValueError(f"name a tables folder, or {kind} log files")
+        return read_table(spark, tables_dir, table), queries.layout(spark, tables_dir, layout)
+    return (counter_files if kind == "flow" else log_lines)(spark, path), DEFAULT_LAYOUTS[layout]
 
 
-def _proxy(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
-    return _lines(spark, tables_dir, "proxy_lines", (logs or {}).get("proxy")), queries.layout(spark, tables_dir, PROXY_ACCESS)
+def _proxy(spark: SparkSession, tables_dir: str | None, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    return _source(spark, tables_dir, logs, "proxy", "proxy_lines", PROXY_ACCESS)
 
 
-def _web(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
-    return _lines(spark, tables_dir, "web_lines", (logs or {}).get("web")), queries.layout(spark, tables_dir, WEB_ACCESS)
+def _web(spark: SparkSession, tables_dir: str | None, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    return _source(spark, tables_dir, logs, "web", "web_lines", WEB_ACCESS)
 
 
-def _flow(spark: SparkSession, tables_dir: str, logs: Logs = None) -> tuple[DataFrame, Layout]:
-    path = (logs or {}).get("flow")
-    files = scan_files(spark, *folder_and_glob(path), with_times=True) if path else read_table(spark, tables_dir, "flow_files")
-    return files, queries.layout(spark, tables_dir, FLOW_COUNTERS)
+def _flow(spark: SparkSession, tables_dir: str | None, logs: Logs = None) -> tuple[DataFrame, Layout]:
+    return _source(spark, tables_dir, logs, "flow", "flow_files", FLOW_COUNTERS)
 
 
-def run_bytes_by_url(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+def run_bytes_by_url(spark: SparkSession, tables_dir: str | None, out_dir: str, logs: Logs = None) -> None:
     lines, layout = _proxy(spark, tables_dir, logs)
     write_result(proxy_jobs.bytes_by_url(lines, layout), f"{out_dir}/result")
     write_result(formats.unfit_lines(lines, layout), f"{out_dir}/quarantine")
@@ -82,17 +83,19 @@ def run_bytes_by_url_with_headers(spark: SparkSession, tables_dir: str, out_dir:
     write_result(formats.unfit_lines_with_headers(lines, layout), f"{out_dir}/quarantine")
 
 
-def run_channel_traffic(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+def run_channel_traffic(spark: SparkSession, tables_dir: str | None, out_dir: str, logs: Logs = None) -> None:
     write_result(flow_jobs.channel_traffic(*_flow(spark, tables_dir, logs)), f"{out_dir}/result")
     write_result(spark.read.parquet(f"{out_dir}/result").select("file_path", "channel", "flow"), f"{out_dir}/flow")
+    write_report(render_report(spark.read.parquet(f"{out_dir}/result"), ["file_path", "channel"]), f"{out_dir}/report")
 
 
-def run_channel_traffic_dir(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+def run_channel_traffic_dir(spark: SparkSession, tables_dir: str | None, out_dir: str, logs: Logs = None) -> None:
     write_result(flow_jobs.channel_traffic_dir(*_flow(spark, tables_dir, logs)), f"{out_dir}/result")
     write_result(spark.read.parquet(f"{out_dir}/result").select("channel", "flow"), f"{out_dir}/flow")
+    write_report(render_report(spark.read.parquet(f"{out_dir}/result"), ["channel"]), f"{out_dir}/report")
 
 
-def run_client_bytes_join(spark: SparkSession, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+def run_client_bytes_join(spark: SparkSession, tables_dir: str | None, out_dir: str, logs: Logs = None) -> None:
     proxy_lines, proxy = _proxy(spark, tables_dir, logs)
     web_lines, web = _web(spark, tables_dir, logs)
     write_result(web_jobs.client_bytes_join(proxy_lines, proxy, web_lines, web), f"{out_dir}/result")
@@ -178,13 +181,15 @@ RUNS: dict[str, Callable[[SparkSession, str, str], None]] = {
 LOG_JOBS = ("bytes_by_url", "channel_traffic", "channel_traffic_dir", "client_bytes_join")
 
 
-def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, logs: Logs = None) -> None:
+def run(spark: SparkSession, job: str, tables_dir: str | None, out_dir: str, logs: Logs = None) -> None:
     """Run ``job``: a name of RUNS, or any query of logweave.plans.queries (result only)."""
     if logs:
         if job not in LOG_JOBS:
             raise KeyError(f"{job!r} does not read log files; {', '.join(LOG_JOBS)} do")
         RUNS[job](spark, tables_dir, out_dir, logs)
         return
+    if tables_dir is None:
+        raise ValueError("name a tables folder or log files")
     if job in RUNS:
         RUNS[job](spark, tables_dir, out_dir)
         return

@@ -26,15 +26,18 @@ _ROW_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in parti
 
 
 def _root_path(spark: SparkSession, root: str) -> str:
-    """The folder's path component as it appears inside scanned file URIs."""
+    """The folder's path component as it appears inside scanned file URIs; for a single file, that of its folder."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(conf).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path = fs.makeQualified(path)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        path = path.getParent()
+    return path.toUri().getPath().rstrip("/") + "/"
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
-    """The scanned file's path relative to ``root``."""
+    """The scanned file's path relative to the folder ``root``; its name if ``root`` is the file itself."""
     prefix = _root_path(spark, root)
     # The scanned path is a URI; "+" stands for itself there.
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -59,8 +62,8 @@ def scan_lines(spark: SparkSession, root: str, pattern: str | None = None,
                numbered: bool = True) -> DataFrame:
     """Read text log files under ``root`` as (file_path, line_no, value).
 
-    ``pattern`` is a glob relative to ``root``; without one every file below
-    ``root`` is read. Files ending in .gz are decompressed. Lines end at
+    ``root`` is a folder or a single file. ``pattern`` is a glob relative to
+    it; without one every file below ``root`` is read. Files ending in .gz are decompressed. Lines end at
     '\\n' only, so a '\\r' before it stays in the value. file_path is
     relative to ``root``; line_no is 1-based. Numbering reads every split
     twice (once to count its lines); with ``numbered=False`` the result is

@@ -56,12 +56,14 @@ def test_jobs_read_log_files(spark, small_tables, tmp_path):
         (tmp_path / "flow" / path).write_text(content, newline="")
     logs = {"proxy": f"{tmp_path}/proxy", "web": f"{tmp_path}/web", "flow": f"{tmp_path}/flow"}
     for job in LOG_JOBS:
-        run(spark, job, small_tables, f"{tmp_path}/out/{job}", logs)
+        run(spark, job, None, f"{tmp_path}/out/{job}", logs)
         found = spark.read.parquet(f"{tmp_path}/out/{job}/result")
         expected = getattr(queries, job)(spark, small_tables)
         assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), job
     with pytest.raises(KeyError):
-        run(spark, "render_template", small_tables, f"{tmp_path}/out/other", logs)
+        run(spark, "render_template", None, f"{tmp_path}/out/other", logs)
+    with pytest.raises(ValueError):
+        run(spark, "client_bytes_join", None, f"{tmp_path}/out/half", {"web": logs["web"]})
 
 
 def test_unknown_job(spark, small_tables, tmp_path):

@@ -3,6 +3,8 @@
 import gzip
 import os
 
+import pytest
+
 from logweave.sources.text_files import scan_files, scan_lines
 
 
@@ -47,3 +49,12 @@ def test_unnumbered_scan_reads_values_once(spark, tmp_path):
     _write(root, "a/x.log", b"one\ntwo\n")
     got = sorted(tuple(r) for r in scan_lines(spark, root, numbered=False).collect())
     assert got == [("a/x.log", "one"), ("a/x.log", "two")]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_names_of_a_single_file_a_folder_and_a_glob(spark, tmp_path, compress):
+    name = "access-of-a-host-with-a-long-name + 100%.2026-03-02.log" + (".gz" if compress else "")
+    _write(str(tmp_path), f"edge/{name}", b"one\ntwo\n", compress)
+    for root, pattern, expected in ((f"{tmp_path}/edge/{name}", None, name), (f"{tmp_path}/edge", None, name), (str(tmp_path), "*/*", f"edge/{name}")):
+        assert sorted(tuple(r) for r in scan_lines(spark, root, pattern).collect()) == [(expected, 1, "one"), (expected, 2, "two")]
+        assert {r.file_path for r in scan_files(spark, root, pattern).collect()} == {expected}
