@@ -21,3 +21,8 @@ def url_scheme(url: Column) -> Column:
     """Text before the first '://'; null when the URL has none."""
     scheme_end = F.instr(url, "://")
     return F.when(scheme_end > 0, F.substring(url, 1, scheme_end - 1))
+
+
+def plain_host(host: Column) -> Column:
+    """A host without its port, in lower case."""
+    return F.lower(F.regexp_replace(host, r":[0-9]+\z", ""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import is_comment, is_header, java_trim
 from logweave.operators.headers import header_lines, layout_intervals
-from logweave.plans.formats import read_proxy_log_with_headers
+from logweave.plans.formats import read_proxy_log_with_headers, unfit_lines, unfit_lines_with_headers
 from logweave.plans.layouts import Layout
 from logweave.sources.raw_lines import unique_lines
 
@@ -88,3 +88,19 @@ def layout_changes_by_file(lines: DataFrame) -> DataFrame:
     ).select(*LINE_KEY, "template",
              F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"))
 
+
+
+def unknown_line_layouts(proxy_lines: DataFrame, proxy: Layout, web_lines: DataFrame, web: Layout) -> DataFrame:
+    """Templates that would fit the lines which fit no layout: (log, template, lines, files, example).
+
+    Tokens between single spaces that hold a digit, '%' or '$' become fields
+    ($f1, $f2, ...); the others stay as they are. The example is the smallest
+    line of a template.
+    """
+    unfit = unfit_lines_with_headers(proxy_lines, proxy).select(F.lit("proxy").alias("log"), "*").unionByName(
+        unfit_lines(web_lines, web).select(F.lit("web").alias("log"), "*"))
+    text = java_trim(F.col("line"))
+    between = F.split(text, r"(?<![^ ])[^ 0-9%$]*+[0-9%$][^ ]*+", -1)  # what lies around the fields
+    template = F.array_join(F.transform(between, lambda part, i: F.when(i == 0, part).otherwise(F.concat(F.lit("$f"), i.cast("string"), part))), "")
+    return unfit.select("log", template.alias("template"), "file_path", text.alias("text")).groupBy("log", "template").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files"), F.min("text").alias("example"))

@@ -10,6 +10,8 @@ nor lose work when an executor goes away.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,41 @@ def referer_entry_pages(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     links, entries = referer_links(lines, layout)
     return _walk(links, entries).select("url", "entry_page", F.col("depth").cast("int"))
+
+
+def nearest_entry_pages(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every requested url with its nearest entry page: (url, entry_url, depth).
+
+    Rules as in :func:`referer_entry_pages`; urls that no entry page leads to
+    have neither.
+    """
+    urls = read_proxy_log(lines, layout, ["url"]).select("url").distinct()
+    found = referer_entry_pages(lines, layout).withColumnRenamed("entry_page", "entry_url")
+    return urls.join(found, "url", "left").select("url", "entry_url", "depth")
+
+
+def url_importance(lines: DataFrame, layout: Layout, follow: float = 0.85, error: float = 5e-4) -> DataFrame:
+    """Share of time that a visitor spends on each page: (url, importance).
+
+    The visitor follows one of a page's links with probability ``follow``, else,
+    or without links, goes to any page. Importance is then in proportion to y,
+    where y = 1 + ``follow`` times the y that each linking page shares among its
+    links; so pages without links need no step of their own. Each step adds what
+    arrives over one more link. All later steps together add at most
+    follow / (1 - follow) times the last one, and end once that is below
+    ``error``, while no page's y is below 1.
+    """
+    links, entries = referer_links(lines, layout)
+    checkpoint_root(lines.sparkSession)
+    links = links.checkpoint()
+    pages = links.select(F.col("src").alias("url")).union(links.select("dst")).union(entries).distinct()
+    steps = [pages.select("url", F.lit(1.0).alias("y")).checkpoint()]
+    shares = links.join(links.groupBy("src").agg((follow / F.count(F.lit(1))).alias("share")), "src").checkpoint()
+    while True:
+        last = steps[-1].withColumnRenamed("url", "src")
+        steps.append(shares.join(last, "src").groupBy(F.col("dst").alias("url")).agg(F.sum(F.col("share") * F.col("y")).alias("y")).checkpoint())
+        added = steps[-1].agg(F.sum("y")).first()[0]
+        if not added or added * follow / (1 - follow) < error:
+            break
+    total = reduce(DataFrame.unionByName, steps).groupBy("url").agg(F.sum("y").alias("y")).checkpoint()
+    return total.select("url", (F.col("y") / total.agg(F.sum("y")).scalar()).alias("importance"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import audit_jobs, cluster_jobs, flow_jobs, graph_jobs, proxy_jobs, web_jobs
+from logweave.plans import audit_jobs, billing_jobs, cluster_jobs, flow_jobs, graph_jobs, proxy_jobs, service_jobs, site_jobs, web_jobs
 from logweave.plans.formats import read_flow_log as _read_flow_log
 from logweave.plans.formats import read_proxy_log as _read_proxy_log
 from logweave.plans.formats import read_web_log as _read_web_log
@@ -264,6 +264,48 @@ def client_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_jobs.client_traffic_clusters(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
 
 
+def nearest_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_jobs.nearest_entry_pages(*_proxy(spark, tables_dir))
+
+
+def url_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_jobs.url_importance(*_proxy(spark, tables_dir))
+
+
+def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cluster_jobs.client_clusters(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
+
+
+# -- service and billing -----------------------------------------------------------------
+
+def channel_billing_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing_jobs.channel_billing_flow(*_flow(spark, tables_dir))
+
+
+def web_service_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_jobs.web_service_quality(*_web(spark, tables_dir))
+
+
+def origin_offload_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_jobs.origin_offload_by_host(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
+
+
+def peak_sessions_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_jobs.peak_sessions_by_host(*_web(spark, tables_dir))
+
+
+def error_rate_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_jobs.error_rate_by_load(*_web(spark, tables_dir), *_flow(spark, tables_dir))
+
+
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return site_jobs.traffic_cube(*_proxy(spark, tables_dir), read_table(spark, tables_dir, "client_hosts"))
+
+
+def unknown_line_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_jobs.unknown_line_layouts(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
+
+
 # -- loads into typed tables ---------------------------------------------------------------
 # Each call loads into a new folder under the session's checkpoint folder
 # and returns the loaded table.
