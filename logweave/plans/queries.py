@@ -311,12 +311,10 @@ def unknown_line_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # and returns the loaded table.
 
 def ingest_proxy_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from logweave.plans import ingest_jobs
     from logweave.session import scratch_dir
+    from logweave.streaming.log_loads import load_proxy_lines
 
-    out = scratch_dir(spark, "proxy-requests")
-    ingest_jobs.ingest_proxy_log(*_proxy(spark, tables_dir), f"{out}/table", f"{out}/quarantine")
-    return ingest_jobs.read_request_table(spark, f"{out}/table", ingest_jobs.PROXY_TABLE_COLUMNS)
+    return load_proxy_lines(*_proxy(spark, tables_dir), scratch_dir(spark, "proxy-requests")).current()
 
 
 def ingest_web_log(spark: SparkSession, tables_dir: str) -> DataFrame:

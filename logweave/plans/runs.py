@@ -138,9 +138,9 @@ def run_report(query: Callable[[SparkSession, str], DataFrame]):
 
 
 def run_ingest_proxy_log(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    from logweave.plans import ingest_jobs
+    from logweave.streaming.log_loads import load_proxy_lines
 
-    ingest_jobs.ingest_proxy_log(*_proxy(spark, tables_dir), f"{out_dir}/table", f"{out_dir}/quarantine")
+    load_proxy_lines(*_proxy(spark, tables_dir), f"{out_dir}/load")
 
 
 def run_ingest_web_log(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

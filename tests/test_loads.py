@@ -2,15 +2,17 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators.headers import parse_with_headers
 from logweave.plans import ingest_jobs
-from logweave.plans.layouts import Layout
+from logweave.plans.layouts import DEFAULT_LAYOUTS, Layout
 from logweave.plans.runs import run_channel_traffic_dir
 from logweave.sources.text_files import scan_lines
 from logweave.sources.versioned import VersionedTable
 from logweave.streaming.flow_totals import ChannelTotals
+from logweave.streaming.log_loads import load_proxy_lines
 
 FLOW = Layout("flow_counters", "delimited", "$channel $flow $post_flow $visit", " ", ("$flow", "$post_flow", "$visit"))
 
@@ -69,3 +71,14 @@ def test_header_that_repeats_a_measure(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     found = parse_with_headers(lines, "$k $n", measures=["$n"], keep=["line_no"]).orderBy("line_no").collect()
     assert [tuple(r) for r in found] == [(1, "x", 0), (3, "y", 4), (4, "z", 0)]
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0), (0, 1, 0)])
+def test_a_file_loaded_in_parts_keeps_its_layout(spark, tmp_path, order):
+    rows = [("f", 1, "#Fields: %<st %>a %ru"), ("f", 2, "5 c1 u1"), ("f", 3, "lost"), ("f", 4, "7 c2 u2"), ("g", 1, "7 c2 u2")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    parts = [lines.filter("line_no < 3"), lines.filter("line_no > 2")]
+    for part in order:
+        load = load_proxy_lines(parts[part], DEFAULT_LAYOUTS["proxy_access"], str(tmp_path / "load"))
+    assert sorted(tuple(r) for r in load.current().select("line_no", "client", "url", "bytes").collect()) == [(2, "c1", "u1", 5), (4, "c2", "u2", 7)]
+    assert sorted((r.file_path, r.line_no, r.line) for r in load.quarantined().collect()) == [("f", 3, "lost"), ("g", 1, "7 c2 u2")]
