@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import TypeVar
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +81,9 @@ def fit_on_sample(labelled: DataFrame, features: NgramFeatures, max_rows: int, f
     sparse = labelled.select("doc_id", "text", "label").mapInArrow(rows, f"doc_id {id_kind}, label {kind}, buckets binary, shares binary")
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
-        found.sort(key=lambda r: (r[0] is None, r[0] or 0, str(r[1]), r[2]))
+        # The arrays stay where Arrow has them, as the worker's memory is shared with later tasks.
+        found = [(doc_id.as_py(), label.as_py(), buckets.as_buffer(), shares.as_buffer()) for batch in batches for doc_id, label, buckets, shares in zip(*batch.columns, strict=True)]
+        found.sort(key=lambda r: (r[0] is None, r[0] or 0, str(r[1]), crc32(r[2])))
         model = fit([Example(label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)) for _, label, buckets, shares in found])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
