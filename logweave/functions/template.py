@@ -108,6 +108,10 @@ class Template:
             parts.append(".*" + _java_quote(self.closing) + "\\z")
         return "".join(parts)
 
+    def before_regex(self, i: int) -> str:
+        """A regular expression for what stands before the i-th field occurrence of a fitting line."""
+        return "(?s)\\A" + _java_quote(self.prefix) + "".join("(?>.*?" + _java_quote(lit) + ")" for lit in self.literals[:i] if lit)
+
     def field_regex(self, i: int) -> str:
         """A regular expression whose group 1 is the i-th field occurrence.
 

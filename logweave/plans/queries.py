@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import audit_jobs, billing_jobs, cluster_jobs, flow_jobs, graph_jobs, proxy_jobs, service_jobs, site_jobs, web_jobs
+from logweave.plans import audit_jobs, billing_jobs, cluster_jobs, flow_jobs, graph_jobs, path_jobs, proxy_jobs, service_jobs, sharing_jobs, site_jobs, web_jobs
 from logweave.plans.formats import read_flow_log as _read_flow_log
 from logweave.plans.formats import read_proxy_log as _read_proxy_log
 from logweave.plans.formats import read_web_log as _read_web_log
@@ -306,6 +306,15 @@ def unknown_line_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_jobs.unknown_line_layouts(*_proxy(spark, tables_dir), *_web(spark, tables_dir))
 
 
+def frequent_click_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return path_jobs.frequent_click_paths(*_proxy(spark, tables_dir))
+
+
+def anonymised_logs(spark: SparkSession, tables_dir: str, secret: str = "kestrel-7") -> DataFrame:
+    """Name a ``secret`` of your own for logs that leave the house; the default one is public."""
+    return sharing_jobs.anonymised_logs(*_proxy(spark, tables_dir), *_web(spark, tables_dir), secret)
+
+
 # -- loads into typed tables ---------------------------------------------------------------
 # Each call loads into a new folder under the session's checkpoint folder
 # and returns the loaded table.

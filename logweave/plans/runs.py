@@ -131,6 +131,16 @@ def run_convert_proxy_to_web_log(spark: SparkSession, tables_dir: str, out_dir:
     write_log_files(queries.convert_proxy_to_web_log(spark, tables_dir), f"{out_dir}/logs")
 
 
+def run_anonymised_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Copies of both logs, masked with the secret in the environment variable PSEUDONYM_SECRET; other lines stay in quarantine."""
+    write_result(queries.anonymised_logs(spark, tables_dir, os.environ["PSEUDONYM_SECRET"]), f"{out_dir}/result")
+    copies = spark.read.parquet(f"{out_dir}/result")
+    for log in ("proxy", "web"):
+        write_log_files(copies.filter(F.col("log") == log), f"{out_dir}/logs/{log}", text="line")
+    write_result(formats.unfit_lines_with_headers(*_proxy(spark, tables_dir)), f"{out_dir}/quarantine/proxy")
+    write_result(formats.unfit_lines(*_web(spark, tables_dir)), f"{out_dir}/quarantine/web")
+
+
 def run_report(query: Callable[[SparkSession, str], DataFrame]):
     def run(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
         write_report(query(spark, tables_dir), f"{out_dir}/report")
@@ -168,6 +178,7 @@ RUNS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "read_web_log": run_read_web_log,
     "render_template": run_render_template,
     "convert_proxy_to_web_log": run_convert_proxy_to_web_log,
+    "anonymised_logs": run_anonymised_logs,
     "bytes_by_url_report": run_report(queries.bytes_by_url_report),
     "render_report": run_report(queries.render_report),
     "render_join_report": run_report(queries.render_join_report),

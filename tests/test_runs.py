@@ -66,6 +66,17 @@ def test_jobs_read_log_files(spark, small_tables, tmp_path):
         run(spark, "client_bytes_join", None, f"{tmp_path}/out/half", {"web": logs["web"]})
 
 
+def test_anonymised_copies_are_log_files(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setenv("PSEUDONYM_SECRET", "made up for this test")
+    run(spark, "anonymised_logs", small_tables, str(tmp_path / "out"))
+    result = spark.read.parquet(str(tmp_path / "out" / "result"))
+    for log in ("proxy", "web"):
+        written = spark.read.text(str(tmp_path / "out" / "logs" / log))
+        assert written.select("source").distinct().count() == result.filter(f"log = '{log}'").select("file_path").distinct().count()
+        assert written.count() == result.filter(f"log = '{log}'").count()
+        assert spark.read.parquet(str(tmp_path / "out" / "quarantine" / log)).count() > 0
+
+
 def test_unknown_job(spark, small_tables, tmp_path):
     with pytest.raises(KeyError):
         run(spark, "no_such_job", small_tables, str(tmp_path / "x"))

@@ -1,5 +1,6 @@
 """Service, billing and audit jobs against plain Python over the same tables, odd ones included."""
 
+import hashlib
 import os
 import re
 from collections import Counter, defaultdict
@@ -212,3 +213,60 @@ def test_unknown_line_layouts(spark, tables):
                 groups[kind, " ".join(tokens)].append((path, text))
     expected = {(*key, len(found), len({p for p, _ in found}), min(t for _, t in found)) for key, found in groups.items()}
     assert rows(queries.unknown_line_layouts(spark, tables)) == expected
+
+
+def test_frequent_click_paths(spark, tables):
+    requests = defaultdict(list)
+    seen = {(r.file_path, r.line_no): r.line for r in spark.read.parquet(f"{tables}/proxy_lines.parquet").collect()}
+    template = Template.parse(DEFAULT_LAYOUTS["proxy_access"].template)
+    for key, line in seen.items():
+        found = None if line.startswith("#") else fields(line.strip(TRIM), template)
+        if found and (at := log_time(found["%tl"])) is not None:
+            requests[found["%>a"]].append((at, *key, url_host(found["%ru"])))
+    sessions = []
+    for visits in requests.values():
+        last = None
+        for at, _, _, host in sorted(visits):
+            if last is None or at - last > 1800:
+                sessions.append([])
+            if sessions[-1][-1:] != [host]:
+                sessions[-1].append(host)
+            last = at
+    paths = Counter()
+    for hosts in sessions:
+        paths.update({tuple(hosts[i:j]) for i in range(len(hosts)) for j in range(i + 2, min(len(hosts), i + 40) + 1)})
+    expected = {p: n for p, n in paths.items() if n >= 2 and n * 5000 >= len(sessions)}
+    assert max(map(len, expected), default=0) < 40
+    found = queries.frequent_click_paths(spark, tables).collect()
+    assert {tuple(r.path): r.sessions for r in found} == expected and len(found) == len(expected)
+    assert all(r.share == pytest.approx(r.sessions / len(sessions)) for r in found)
+
+
+def masked(text, template, secret):
+    """The line with pseudonyms, written piece by piece."""
+    at, out = len(template.prefix), template.prefix
+    for i, (field, literal) in enumerate(zip(template.fields, template.literals, strict=True)):
+        end = len(text) if i == len(template.fields) - 1 else text.find(literal, at)
+        value = text[at:end]
+        if field in ("%>a", "%ui", "%un", "$remote_addr", "$remote_user") and value not in ("", "-"):
+            value = hashlib.sha256((secret + value).encode()).hexdigest()[:16]
+        out, at = out + value + (literal if end < len(text) else ""), end + len(literal)
+    return out
+
+
+def test_anonymised_logs(spark, tables):
+    expected = {}
+    for log, layout in (("proxy", "proxy_access"), ("web", "web_access")):
+        lines = {(r.file_path, r.line_no): r.line for r in spark.read.parquet(f"{tables}/{log}_lines.parquet").collect()}
+        file = None
+        for key, line in sorted(lines.items()):
+            if key[0] != file:
+                file, current = key[0], Template.parse(DEFAULT_LAYOUTS[layout].template)
+            text = line.strip(TRIM)
+            if log == "proxy" and line.startswith("#Fields: "):
+                current = Template.parse(line[9:].strip(TRIM))
+                expected[log, *key] = text
+            elif text and not line.startswith("#") and fields(text, current):
+                expected[log, *key] = masked(text, current, "kestrel-7")
+    found = queries.anonymised_logs(spark, tables).collect()
+    assert {tuple(r)[:3]: r.line for r in found} == expected and len(found) == len(expected)
