@@ -72,9 +72,12 @@ def test_anonymised_copies_are_log_files(spark, small_tables, tmp_path, monkeypa
     result = spark.read.parquet(str(tmp_path / "out" / "result"))
     for log in ("proxy", "web"):
         written = spark.read.text(str(tmp_path / "out" / "logs" / log))
+        lines = spark.read.parquet(f"{small_tables}/{log}_lines.parquet").select("file_path", "line_no", "line").distinct().collect()
+        data = [r for r in lines if r.line.strip("".join(map(chr, range(33)))) and not r.line.startswith("#")]
         assert written.select("source").distinct().count() == result.filter(f"log = '{log}'").select("file_path").distinct().count()
         assert written.count() == result.filter(f"log = '{log}'").count()
-        assert spark.read.parquet(str(tmp_path / "out" / "quarantine" / log)).count() > 0
+        kept = spark.read.parquet(str(tmp_path / "out" / "quarantine" / log)).count()
+        assert kept + result.filter(f"log = '{log}' AND line NOT LIKE '#%'").count() == len(data)
 
 
 def test_unknown_job(spark, small_tables, tmp_path):
