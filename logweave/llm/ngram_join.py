@@ -6,10 +6,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
+from logweave.llm.pieces import forget_pieces, text_groups
 from logweave.llm.storage import stored
 from logweave.llm.text_blocks import FOLDED, IS_SPACE, TextBlock, text_blocks
 
@@ -264,14 +265,15 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     signatures = PartSignatures(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget_pieces()
+        for batch in (group for whole in batches for group in text_groups(whole)):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             sizes, sums, found = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 sizes.append(len(shingles))
                 sums.append((np.add.reduce(shingles), np.add.reduce(spread(shingles ^ STEP))) if len(shingles) else (0, 0))
                 found.append(signatures.of(shingles))
-            # A signature leaves with one of the batch's documents; the others are tied to that one here.
+            # A signature leaves with one of the group's documents; the others are tied to that one here.
             counts = np.array([len(f) for f in found])
             signature, row = np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(np.arange(len(found)), counts)
             order = np.lexsort((row, signature))
@@ -301,9 +303,8 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
                    .select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "nodes")
 
     # Documents with a signature in common, tied to the smallest of them.
-    holders = described.select(F.explode("signatures").alias("signature"), "doc_id")
-    shared = holders.groupBy("signature").agg(F.collect_set("doc_id").alias("docs")).filter(F.size("docs") > 1)  # at most one a batch
-    ties = (shared.select(F.explode("docs").alias("a"), F.array_min("docs").alias("b"))
+    holders = described.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a"))
+    ties = (holders.select("a", F.min("a").over(Window.partitionBy("signature")).alias("b"))
             .unionByName(described.select(F.col("doc_id").alias("a"), F.explode("ties").alias("b"))).filter("a <> b").distinct())
     leader_of = nodes.select("doc_id", "leader").distinct()
     for end in ("a", "b"):
@@ -326,6 +327,7 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
                      .mapInArrow(to_sets, "node long, component long, slices int, slice int, shingles binary"), "members")
 
     def link(rows: pa.Table) -> pa.Table:
+        forget_pieces()
         ids = rows["node"].to_numpy()
         label = linked_groups([np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]], percent)
         smallest = np.full(len(ids), np.iinfo(np.int64).max)

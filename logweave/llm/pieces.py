@@ -89,6 +89,11 @@ def shared_table(make: Callable[[str], Callable[[list[str]], Iterable[Any]]], de
     return PieceTable(make(description))
 
 
+def forget_pieces() -> None:
+    """Free what an earlier encoding left in this Python worker, for tasks that need the memory."""
+    shared_table.cache_clear()
+
+
 def with_values(batches: Iterable[pa.RecordBatch], table: PieceTable, max_rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[list[Any]]]]:
     """Rows of ``batches`` (with a text column) and the values of each text's pieces; null texts are empty."""
     for batch in batches:
