@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import is_comment, is_header, java_trim
-from logweave.operators.headers import header_lines, layout_intervals
-from logweave.plans.formats import read_proxy_log_with_headers, unfit_lines, unfit_lines_with_headers
+from logweave.operators.headers import header_lines, layout_intervals, parse_with_headers
+from logweave.plans.formats import unfit_lines, unfit_lines_with_headers
 from logweave.plans.layouts import Layout
+from logweave.session import written
 from logweave.sources.raw_lines import unique_lines
 
 LINE_KEY = ["file_path", "line_no"]
@@ -46,7 +47,7 @@ def bad_line_report(lines: DataFrame, layout: Layout) -> DataFrame:
         .when(java_trim(line) == "", "blank")
         .alias("kind"),
     ).filter(F.col("kind").isNotNull())
-    parsed = read_proxy_log_with_headers(lines, layout, columns=[], on_error="keep")
+    parsed = parse_with_headers(lines, layout.template, layout.measures, on_error="keep")
     parsed = parsed.select(*LINE_KEY, F.when(F.col("fits"), "fit").otherwise("bad").alias("kind"))
     classified = unique_lines(kinds.unionByName(parsed))
     kind = F.col("kind")
@@ -66,10 +67,11 @@ def layout_changes_by_file(lines: DataFrame) -> DataFrame:
 
     data_lines counts the file's later lines before the next header that are
     neither comments nor blank. Header intervals come from a window over
-    header lines only; data lines meet them in a range join on file_path.
+    header lines only, written so that the planner knows their size; data lines
+    meet them in a range join on file_path.
     """
     headers = header_lines(lines)
-    intervals = layout_intervals(headers).drop("__h_template")
+    intervals = written(layout_intervals(headers).drop("__h_template"), "layout-ranges")
     data = unique_lines(
         lines.filter(~is_comment(F.col("line")) & (java_trim(F.col("line")) != ""))
         .select(*LINE_KEY)

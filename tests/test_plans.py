@@ -1,6 +1,7 @@
 """Physical plans: pruning, no Python evaluation, expected exchanges."""
 
 import os
+import re
 
 from logweave.plans import queries
 
@@ -37,6 +38,12 @@ def test_header_layouts_do_not_shuffle_lines_by_file(spark, data_root):
     assert "LeftOuter" in plan
 
 
+def test_delivery_report_shuffles_no_line_text(spark, small_tables):
+    plan = _plan(queries.bad_line_report(spark, small_tables))
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and not any(re.search(r"\bline#", k) for k in keys)
+
+
 def test_sessions_never_window_over_a_whole_client(spark, small_tables):
     df = queries.client_sessions(spark, small_tables)
     plan = df._jdf.queryExecution().executedPlan().toString()
