@@ -16,6 +16,10 @@ from logweave.llm.text_blocks import FOLDED, IS_SPACE, TextBlock, text_blocks
 
 #: Shingles of one slice of a group, which one task holds at a time.
 SLICE_SHINGLES = 2_000_000
+#: Most sets with a common signature that are compared pair by pair. A signature of more sets is crowded.
+COMPARED_SETS = 32
+#: Most bits of a set's sketch.
+SKETCH_BITS = 1 << 16
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 STEP, PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -65,6 +69,8 @@ class PartSignatures:
     number of parts each, and a set that can match one of the next class takes
     that class's parts too. Parts of a single element, which common phrases
     fill, are left out as long as no more than the spare ones are that small.
+    Large sets have a few more parts, so that they share signatures beyond the
+    first: a set in no more crowded signatures than that can do without these.
     """
 
     def __init__(self, percent: int, longest: int = 1 << 31):
@@ -73,17 +79,33 @@ class PartSignatures:
         while self.bounds[-1] < longest:
             self.bounds.append(max(self.bounds[-1] + 1, int(np.ceil(self.bounds[-1] * ratio))))
 
+    def most_different(self, size_class: int) -> int:
+        """In how many elements two sets that similar can differ."""
+        return (100 - self.percent) * 2 * (self.bounds[size_class + 1] - 1) // (100 + self.percent)
+
     def parts(self, size_class: int) -> tuple[int, int]:
         """Parts of a class, and how many of them may be left out without a loss."""
-        most = 2 * (self.bounds[size_class + 1] - 1)
-        differ = (100 - self.percent) * most // (100 + self.percent)
+        differ = self.most_different(size_class)
         spare = differ // 5 + 1 if differ else 0
-        return differ + 1 + spare, spare
+        return differ + 1 + spare + self.further(differ), spare
+
+    @staticmethod
+    def further(differ: int) -> int:
+        return min(differ // 10, 6)
+
+    def needless(self, size: int) -> int:
+        """How many signatures a set of ``size`` shingles can do without and still share one with every set that similar."""
+        if not size:
+            return 0
+        return self.further(self.most_different(self.size_class(size)))
+
+    def size_class(self, size: int) -> int:
+        return int(np.searchsorted(self.bounds, size, "right")) - 1
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         if not len(shingles):
             return np.zeros(0, np.uint64)
-        own = int(np.searchsorted(self.bounds, len(shingles), "right")) - 1
+        own = self.size_class(len(shingles))
         classes = [own, own + 1] if 100 * len(shingles) >= self.percent * self.bounds[own + 1] else [own]
         found = []
         for size_class in classes:
@@ -102,6 +124,27 @@ class PartSignatures:
         return np.concatenate(found)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of some buckets (about as many as shingles), whether it holds an odd number of them.
+
+    Every shingle that only one of two sets has changes one bit, so two sketches
+    differ in no more bits than their sets in shingles.
+    """
+    bits = min(SKETCH_BITS, max(64, 1 << int(len(shingles)).bit_length()))
+    held = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((held & 1).astype(bool), bitorder="little").tobytes()
+
+
+def may_link(a: bytes, b: bytes, shingles: int, percent: int) -> bool:
+    """Whether sets with these sketches and so many shingles together can have a Jaccard similarity of ``percent``."""
+    short, long = sorted((a, b), key=len)
+    value, size = int.from_bytes(long, "little"), 8 * len(long)
+    while size > 8 * len(short):
+        size //= 2
+        value = (value >> size) ^ (value & ((1 << size) - 1))
+    return (100 + percent) * (value ^ int.from_bytes(short, "little")).bit_count() <= (100 - percent) * shingles
+
+
 class Node:
     """A run of tokens that the sets ``low`` to ``high`` of a sorted list have in common."""
 
@@ -250,6 +293,21 @@ def paired_slices(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.select("node", "component", "shingles").join(pairs, "node")
 
 
+def signature_pairs(holders: DataFrame) -> DataFrame:
+    """Pairs a and b of sets (column held) that share a signature, once each.
+
+    Of a crowded signature come its sets instead, as a, with the signature as b.
+    """
+    group = Window.partitionBy("signature").orderBy("held")
+    before, after = F.lag("held").over(group), F.lead("held").over(group)
+    shared = (holders.withColumns({"before": before, "after": after})
+              .filter("(before IS NOT NULL OR after IS NOT NULL) AND NOT before <=> held"))
+    everyone = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = shared.select("signature", "held", (F.count("held").over(everyone) > COMPARED_SETS).alias("crowded"),
+                           F.collect_list("held").over(group.rowsBetween(-COMPARED_SETS, -1)).alias("earlier"))
+    return ranked.select(F.col("held").alias("a"), F.explode(F.when(F.col("crowded"), F.array("signature")).otherwise(F.col("earlier"))).alias("b"), "crowded").distinct()
+
+
 def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Group the documents (doc_id, text) whose sets of ``size``-word shingles are alike.
 
@@ -259,56 +317,59 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     texts and texts without words have no shingles and no links. Documents with
     equal doc_id count as one, and null ids link with nothing. Other columns are ignored.
 
-    Equal sets are one node from the start. Signatures bring every pair that can
-    link into the same group; a group's sets then meet in a prefix tree.
+    Equal sets are one node from the start. Every pair that can link has a
+    signature in common. Sketches rule out most other pairs that have one, so
+    that a shared passage doesn't chain unlike texts into one block. The sets of
+    a block then meet in a prefix tree.
     """
     signatures = PartSignatures(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_pieces()
         for batch in (group for whole in batches for group in text_groups(whole)):
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            sizes, sums, found = [], [], []
+            sizes, sums, sketches, found, known = [], [], [], [], set()
             for shingles in shingle_sets(batch.column("text"), size):
                 sizes.append(len(shingles))
-                sums.append((np.add.reduce(shingles), np.add.reduce(spread(shingles ^ STEP))) if len(shingles) else (0, 0))
-                found.append(signatures.of(shingles))
-            # A signature leaves with one of the group's documents; the others are tied to that one here.
-            counts = np.array([len(f) for f in found])
-            signature, row = np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(np.arange(len(found)), counts)
-            order = np.lexsort((row, signature))
-            signature, row = signature[order], row[order]
-            first = np.append(True, signature[1:] != signature[:-1])[:len(signature)]
-            leader = row[np.maximum.accumulate(np.where(first, np.arange(len(row)), 0))]
-            ties = np.unique(np.stack([row[~first], leader[~first]]), axis=1)
-            kept = np.argsort(row[first], kind="stable")
-            offsets = np.append(0, np.cumsum(np.bincount(row[first], minlength=len(ids))))
-            tie_offsets = np.append(0, np.cumsum(np.bincount(ties[0], minlength=len(ids))))
+                sums.append((int(np.add.reduce(shingles)), int(np.add.reduce(spread(shingles ^ STEP)))) if len(shingles) else (0, 0))
+                sketches.append(sketch(shingles))
+                found.append(np.zeros(0, np.uint64) if sums[-1] in known else signatures.of(shingles))  # copies have the same ones
+                known.add(sums[-1])
+            both = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).reshape(-1, 2)[:, 0].view(np.int64)),
-                 pa.array(np.array(sums, np.uint64).reshape(-1, 2)[:, 1].copy().view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signature[first][kept].view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(tie_offsets, pa.int32()), pa.array(ids[ties[1]]))],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "signatures", "ties"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy()), pa.array(sketches, pa.binary()),
+                 pa.array([signatures.needless(n) for n in sizes], pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))],
+                ["doc_id", "n_shingles", "sum_a", "sum_b", "sketch", "needless", "signatures"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = texts.filter("doc_id IS NOT NULL")
     described = stored(known.mapInArrow(
-        describe, "doc_id long, n_shingles long, sum_a long, sum_b long, signatures array<long>, ties array<long>"), "shingles")
+        describe, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary, needless int, signatures array<long>"), "shingles")
 
     # Equal sets: one node, named by its smallest document.
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    leaders = described.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
-    nodes = stored(described.select("doc_id", *same_set).join(leaders, same_set, "left")
+    leaders = stored(described.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"), F.first("sketch").alias("sketch"), F.first("needless").alias("needless")), "sets")
+    nodes = stored(described.select("doc_id", *same_set).join(leaders.drop("sketch", "needless"), same_set, "left")
                    .select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "nodes")
 
-    # Documents with a signature in common, tied to the smallest of them.
-    holders = described.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a"))
-    ties = (holders.select("a", F.min("a").over(Window.partitionBy("signature")).alias("b"))
-            .unionByName(described.select(F.col("doc_id").alias("a"), F.explode("ties").alias("b"))).filter("a <> b").distinct())
-    leader_of = nodes.select("doc_id", "leader").distinct()
+    # Pairs of sets that may link.
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "shingles"))
+            yield batch.filter(pa.array([may_link(a, b, n, percent) for a, b, n in zip(*columns, strict=True)], pa.bool_())).select(["a", "b"])
+
+    found = stored(signature_pairs(described.select(F.explode("signatures").alias("signature"), F.col("sum_a").alias("held"))), "pairs")
+    pairs = found.filter("NOT crowded")
     for end in ("a", "b"):
-        ties = ties.join(leader_of, F.col(end) == F.col("doc_id")).withColumn(end, F.col("leader")).drop("doc_id", "leader")
+        ends = leaders.select(F.col("sum_a").alias(end), F.col("leader").alias(f"leader_{end}"), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+        pairs = pairs.join(ends, end)
+    ties = pairs.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"), "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("shingles"))
+
+    # Sets that can't do without their crowded signatures are tied to the first such set of each.
+    crowded = found.filter("crowded").select(F.col("a").alias("sum_a"), F.col("b").alias("signature"))
+    bound = crowded.groupBy("sum_a").count().join(leaders, "sum_a").filter(F.col("count") > F.col("needless")).select("sum_a", F.col("leader").alias("a"))
+    crowds = crowded.join(bound, "sum_a").select("a", F.min("a").over(Window.partitionBy("signature")).alias("b"))
+    ties = ties.mapInArrow(likely, "a long, b long").unionByName(crowds.distinct())
     blocks = connected_components(ties)
 
     # Sets of the documents that share a block, in slices that a task can hold.

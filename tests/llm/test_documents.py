@@ -129,6 +129,29 @@ def test_ngram_groups_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_shared_passages_do_not_chain_unlike_texts_into_a_block(spark, monkeypatch, tmp_path):
+    """Each made-up text has half of its words in common with the next one, and none is a near duplicate."""
+    folder = str(tmp_path)
+
+    def measured(sets, percent):
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as file:
+            file.write(str(len(sets)))
+        return np.arange(len(sets))
+
+    monkeypatch.setattr(ngram_join, "linked_groups", measured)
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(100 * i, 100 * i + 200))) for i in range(40)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in ngram_join.ngram_groups(docs).collect()} == {(i, i) for i in range(40)}
+    assert not list(tmp_path.iterdir())
+
+
+def test_crowded_signatures_lose_no_link(spark, monkeypatch):
+    """Made-up texts of 300 words with a passage in common, some with a near copy."""
+    monkeypatch.setattr(ngram_join, "COMPARED_SETS", 2)
+    texts = [" ".join([f"w{k}" for k in range(60)] + [f"w{i // 2}x{k}" for k in range(240)] + [f"end{i}"]) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in ngram_join.ngram_groups(docs).collect()} == {(i, i - i % 2) for i in range(30)}
+
+
 def test_no_task_holds_more_than_two_slices_of_a_block(spark, monkeypatch, tmp_path):
     """Two large families of copies that share passages but are no near duplicates of each other."""
     folder, linked_groups = str(tmp_path), ngram_join.linked_groups
