@@ -151,3 +151,13 @@ def test_main_text_of_odd_rows(spark):
     found = main_text.main_texts(pages).collect()
     assert sorted((r.page_id or 0, r.n_chars) for r in found) == [(0, 1), (1, 0), (2, 0), (3, 0), (3, 499_999)]
     assert main_text.main_texts(pages.filter("false")).count() == 0
+
+
+def test_totals_come_back_for_one_slice_at_a_time(spark):
+    """Lists of totals for many slices at once would fill a task; the texts are made up."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    found = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan and "CoGroup" in plan
+    assert found.count() == 2 and token_alignment.align_tokens(docs.filter("text IS NULL"), os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")).first().n_best == 0
