@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.plans.formats import read_proxy_log
 from logweave.plans.layouts import Layout
-from logweave.session import checkpoint_root
+from logweave.session import checkpoint_root, written
 
 
 def referer_links(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -99,18 +99,24 @@ def url_importance(lines: DataFrame, layout: Layout, follow: float = 0.85, error
     arrives over one more link. All later steps together add at most
     follow / (1 - follow) times the last one, and end once that is below
     ``error``, while no page's y is below 1.
+
+    A page that one step doesn't reach is reached by no later one. Links from
+    such pages are left out as soon as they are about half of the rest.
     """
     links, entries = referer_links(lines, layout)
-    checkpoint_root(lines.sparkSession)
-    links = links.checkpoint()
+    links = written(links, "links")
     pages = links.select(F.col("src").alias("url")).union(links.select("dst")).union(entries).distinct()
-    steps = [pages.select("url", F.lit(1.0).alias("y")).checkpoint()]
-    shares = links.join(links.groupBy("src").agg((follow / F.count(F.lit(1))).alias("share")), "src").checkpoint()
+    steps = [written(pages.select("url", F.lit(1.0).alias("y")), "importance")]
+    shares = written(links.join(links.groupBy("src").agg((follow / F.count(F.lit(1))).alias("share")), "src"), "followed-links")
+    linking = steps[0].count()
     while True:
         last = steps[-1].withColumnRenamed("url", "src")
-        steps.append(shares.join(last, "src").groupBy(F.col("dst").alias("url")).agg(F.sum(F.col("share") * F.col("y")).alias("y")).checkpoint())
-        added = steps[-1].agg(F.sum("y")).first()[0]
+        steps.append(written(shares.join(last, "src").groupBy(F.col("dst").alias("url")).agg(F.sum(F.col("share") * F.col("y")).alias("y")), "importance"))
+        reached, added = steps[-1].agg(F.count(F.lit(1)), F.sum("y")).first()
         if not added or added * follow / (1 - follow) < error:
             break
-    total = reduce(DataFrame.unionByName, steps).groupBy("url").agg(F.sum("y").alias("y")).checkpoint()
+        if 2 * reached <= linking:
+            shares = written(shares.join(steps[-1].select(F.col("url").alias("src")), "src", "left_semi"), "followed-links")
+            linking = reached
+    total = written(reduce(DataFrame.unionByName, steps).groupBy("url").agg(F.sum("y").alias("y")), "importance")
     return total.select("url", (F.col("y") / total.agg(F.sum("y")).scalar()).alias("importance"))

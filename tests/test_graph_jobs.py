@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from logweave import session
 from logweave.plans import graph_jobs, queries
 from logweave.plans.cluster_jobs import PROFILE
 from logweave.plans.layouts import DEFAULT_LAYOUTS
@@ -78,3 +79,18 @@ def test_client_clusters_are_near_the_best_grouping(spark, small_tables):
     assert cost <= 1.05 * best
     for a, b in itertools.pairwise(sorted(found, key=lambda r: [r[c] for c in PROFILE])):
         assert a.cluster == b.cluster or [a[c] for c in PROFILE] != [b[c] for c in PROFILE]
+
+
+def test_links_from_pages_that_no_visitor_reaches_any_more_are_left_out(spark, monkeypatch):
+    """A made-up chain of pages beside a cycle of two: most steps need the cycle alone."""
+    sizes = []
+
+    def written(df, name):
+        found = session.written(df, name)
+        if name == "followed-links":
+            sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(graph_jobs, "written", written)
+    graph_jobs.url_importance(log(spark, [*((f"p{i}", f"p{i + 1}") for i in range(12)), ("x", "y"), ("y", "x")]), PROXY)
+    assert sizes[0] == 14 and sizes[-1] == 2
