@@ -65,3 +65,11 @@ def test_lines_are_not_shuffled_for_their_layout(spark, tmp_path):
     out.write.format("noop").mode("overwrite").save()
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_one_pass_over_all_fields_gives_the_same_rows(spark):
+    """Made-up lines, also with a field that comes twice, an unfitting line and a switched layout."""
+    df = _lines(spark, {"f": ["a 1 x 2", "b", "c 3 y z", "#Fields: $n $k", "4 d"], "g": ["e 5  6", "h\x01 7 i 8"]})
+    read = [parse_with_headers(df, "$k $n $extra $n", measures=["$n"], on_error="keep", template_col="template", all_fields=one_pass) for one_pass in (False, True)]
+    rows = [sorted(map(tuple, found.collect()), key=lambda r: r[:2]) for found in read]
+    assert rows[0] == rows[1] and len(rows[0]) == 6
