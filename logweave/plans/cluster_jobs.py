@@ -35,9 +35,10 @@ def client_traffic_clusters(proxy_lines: DataFrame, proxy: Layout, web_lines: Da
     """Clients grouped by similar traffic: k-means over log-scaled, standardised profiles.
 
     Output: client, cluster and the four profile measures. Training runs
-    distributed in Spark ML over the per-client profile table.
+    distributed in Spark ML over the per-client profile table, which is
+    written first, so that each log is parsed once.
     """
-    profiles = client_profiles(proxy_lines, proxy, web_lines, web)
+    profiles = written(client_profiles(proxy_lines, proxy, web_lines, web), "client-profiles")
     logged = profiles.select("client", *PROFILE,
                              *[F.log1p(F.col(c).cast("double")).alias(f"__l_{c}") for c in PROFILE])
     assembled = VectorAssembler(inputCols=[f"__l_{c}" for c in PROFILE], outputCol="__raw") \

@@ -94,3 +94,8 @@ def test_links_from_pages_that_no_visitor_reaches_any_more_are_left_out(spark, m
     monkeypatch.setattr(graph_jobs, "written", written)
     graph_jobs.url_importance(log(spark, [*((f"p{i}", f"p{i + 1}") for i in range(12)), ("x", "y"), ("y", "x")]), PROXY)
     assert sizes[0] == 14 and sizes[-1] == 2
+
+
+def test_traffic_clusters_parse_the_logs_once(spark, small_tables):
+    found = queries.client_traffic_clusters(spark, small_tables)
+    assert found.inputFiles() and all("client-profiles" in path for path in found.inputFiles())
