@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.pieces import forget_pieces
 from logweave.llm.text_blocks import TextBlock, char_ngrams, segment_sums, text_blocks, word_ngrams
 
 Model = TypeVar("Model")
@@ -68,6 +69,7 @@ def fit_on_sample(labelled: DataFrame, features: NgramFeatures, max_rows: int, f
     only the model.
     """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in batches:
             found = list(features.sparse_rows(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
@@ -81,6 +83,7 @@ def fit_on_sample(labelled: DataFrame, features: NgramFeatures, max_rows: int, f
     sparse = labelled.select("doc_id", "text", "label").mapInArrow(rows, f"doc_id {id_kind}, label {kind}, buckets binary, shares binary")
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         # The arrays stay where Arrow has them, as the worker's memory is shared with later tasks.
         found = [(doc_id.as_py(), label.as_py(), buckets.as_buffer(), shares.as_buffer()) for batch in batches for doc_id, label, buckets, shares in zip(*batch.columns, strict=True)]
         found.sort(key=lambda r: (r[0] is None, r[0] or 0, str(r[1]), crc32(r[2])))

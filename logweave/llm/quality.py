@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.hashed_features import Example, NgramFeatures, fit_on_sample, hash_sample
+from logweave.llm.pieces import forget_pieces
 
 FEATURES = NgramFeatures(char_sizes=(3, 5), words=True, bits=18)
 SYMBOLS = b"#*$%&|<>"
@@ -143,6 +144,7 @@ def quality_rules(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **judge(batch, shared.value, keep_from)})
 
@@ -157,6 +159,7 @@ def keep_good(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in batches:
             yield batch.filter(pa.array(judge(batch, shared.value, keep_from)["kept"]))
 

@@ -2,7 +2,10 @@
 
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
+from logweave.llm import pieces, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -59,3 +62,14 @@ def test_stages_on_clashing_columns_nulls_and_empty_tables(spark, data_root):
         elif name == "near_duplicates":
             assert kept == {t for _, t in rows} and found.count() == len(rows)
         assert stage(spark, docs.filter("false"), tables).count() == 0
+
+
+def test_quality_rules_free_the_pieces_of_an_earlier_encoding(spark, monkeypatch):
+    """A worker that encoded texts before may judge some next."""
+    docs, tasks = spark.createDataFrame([(1, "a few words")], "doc_id long, text string"), []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, task, schema: tasks.append(task))
+    quality.keep_good(docs, quality.fit_quality([]))
+    pieces.shared_table(lambda description: lambda found: [len(piece) for piece in found], "")
+    assert pieces.shared_table.cache_info().currsize == 1
+    list(tasks[0]([pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a few words"]})]))
+    assert pieces.shared_table.cache_info().currsize == 0
