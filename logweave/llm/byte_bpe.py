@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm.pieces import PRE_TOKEN, shared_table, with_values
+from logweave.llm.pieces import PRE_TOKEN, shared_table, with_joined_values
 
 END, GONE = -1, -2
 
@@ -159,8 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = read_vocabulary(description.value)
-        for rows, values in with_values(batches, shared_table(piece_encoder, description.value)):
-            ids = [b"".join(v) for v in values]
+        for rows, ids in with_joined_values(batches, shared_table(piece_encoder, description.value)):
             columns = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
             if decode:
                 columns["decoded"] = pa.array(map(vocabulary.decode, ids), pa.string())

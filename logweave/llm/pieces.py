@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -16,6 +17,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space beside other white space belongs to a run, which must stay whole.
 SPACE_IN_RUN = re.compile(r" \s|[^\S ] ")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: The same runs in Arrow's syntax, whose own white space is ASCII alone.
+ARROW_SPACE_IN_RUN = r" [\t-\r\x1c-\x20\x{85}\p{Z}]|[\t-\r\x1c-\x20\x{85}\p{Z}] "
 #: Characters of text whose new pieces are worked on together, and about how many bytes of pieces a worker remembers for good.
 GROUP_CHARS, REMEMBERED_BYTES = 8_000_000, 200_000_000
 #: What a piece takes beside its characters.
@@ -27,6 +30,16 @@ def cut(text: str) -> list[str]:
     return SINGLE_SPACE.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
 
 
+def cut_all(texts: pa.Array) -> pa.Array:
+    """A list of pieces for each text, as ``cut`` gives them; null texts are empty."""
+    texts = pc.fill_null(texts, "")
+    found, runs = pc.split_pattern(texts, " "), pc.match_substring_regex(texts, ARROW_SPACE_IN_RUN).to_numpy(zero_copy_only=False)
+    if not runs.any():
+        return found
+    whole = pa.array([SINGLE_SPACE.split(t) for t in texts.filter(pa.array(runs)).to_pylist()], found.type)
+    return pa.concat_arrays([found, whole]).take(pa.array(np.where(runs, len(found) + np.cumsum(runs) - 1, np.arange(len(found)))))
+
+
 class PieceTable:
     """What ``evaluate`` gives for each piece, worked out for many new pieces at once.
 
@@ -44,14 +57,18 @@ class PieceTable:
 
     def learn(self, texts: list[list[str]]) -> None:
         """Work out the pieces of cut ``texts``. Common pieces come early and stay; once the table is full, others stay until the next call."""
-        for table, piece in self.passing:
-            del table[piece]
-        self.passing = []
-        later: set[str] = set()
         first: set[str] = set()
+        later: set[str] = set()
         for pieces in texts:
             first.add(pieces[0])
             later.update(pieces)
+        self.add(first, later)
+
+    def add(self, first: set[str], later: set[str]) -> None:
+        """Work out pieces from the start of texts and later ones."""
+        for table, piece in self.passing:
+            del table[piece]
+        self.passing = []
         full = self.held > REMEMBERED_BYTES
         for table, found, space in ((self.first, first, ""), (self.later, later, " ")):
             new = found.difference(table)
@@ -104,3 +121,29 @@ def with_values(batches: Iterable[pa.RecordBatch], table: PieceTable, max_rows:
             table.learn(texts)
             for start in range(0, len(texts), max_rows):
                 yield group.slice(start, max_rows), [table.values(t) for t in texts[start:start + max_rows]]
+
+
+def with_joined_values(batches: Iterable[pa.RecordBatch], table: PieceTable, max_rows: int = 1_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows of ``batches`` (with a text column) and the joined values of each text's pieces, for tables of bytes.
+
+    Each distinct piece of a group of texts is looked up once.
+    """
+    for batch in batches:
+        for group in text_groups(batch):
+            cuts = cut_all(group.column("text"))
+            begins = np.append(0, np.cumsum(pc.list_value_length(cuts).to_numpy()))
+            coded = cuts.flatten().dictionary_encode()
+            place, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            del cuts, coded
+            first, at = np.unique(place[begins[:-1]], return_inverse=True)
+            opening = [words[i] for i in first]
+            table.add(set(opening), set(words))
+            values = pa.array([*map(table.later.__getitem__, words), *map(table.first.__getitem__, opening)], pa.large_binary())
+            place[begins[:-1]] = len(words) + at
+            _, offsets, data = values.take(pa.array(place)).buffers()
+            del place, words, values
+            ends, data = np.frombuffer(offsets, np.int64)[begins].tolist(), memoryview(data or b"")
+            pa.default_memory_pool().release_unused()
+            for start in range(0, group.num_rows, max_rows):
+                rows = group.slice(start, max_rows)
+                yield rows, [data[a:b].tobytes() for a, b in zip(ends[start:], ends[start + 1:start + 1 + rows.num_rows], strict=False)]

@@ -11,6 +11,7 @@ which positions in the whole sequence follow.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from logweave.llm.byte_bpe import read_description
 from logweave.llm.hashed_features import hash_sample
-from logweave.llm.pieces import shared_table, with_values
+from logweave.llm.pieces import forget_pieces, shared_table, with_joined_values
 from logweave.llm.storage import stored
 from logweave.session import scratch_dir
 
@@ -41,6 +42,7 @@ class LibraryEncoder:
 
     def __init__(self, description: str, number: str):
         self.number = number
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and threads of its own would each keep memory
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -117,8 +119,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-        for rows, values in with_values(batches, shared_table(encoder, description.value)):
-            yield rows, [b"".join(v) + end for v in values]
+        for rows, ids in with_joined_values(batches, shared_table(encoder, description.value)):
+            yield rows, [i + end for i in ids]
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids in encoded(batches):
@@ -137,6 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ["doc_id", "tokens", "frame"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         part, before, held = None, 0, []
 
         def packed() -> pa.RecordBatch:
@@ -205,6 +208,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = spark.read.parquet(f"{path}/parts").select("part", F.coalesce(F.sum("tokens").over(ahead), F.lit(0)).alias("ahead"))
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         frames = FrameReader(bytes(reader.value["dictionary"]), reader.value["width"])
         for batch in batches:
             for row in range(batch.num_rows):

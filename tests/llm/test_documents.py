@@ -88,6 +88,15 @@ def test_token_files_give_back_every_document(spark, tokenizer_file, tmp_path):
     assert token_files.read_document(spark, path, 999) is None
 
 
+def test_token_files_encode_on_the_core_of_their_task(tokenizer_file, monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    with open(tokenizer_file) as description:
+        encode = token_files.wide_encoder(description.read())
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+    assert encode([" the", "the"]) == [np.array(Tokenizer.from_file(tokenizer_file).encode(t).ids, "<u4").tobytes() for t in (" the", "the")]
+
+
 def test_unigram_counts_are_those_of_the_cheapest_segmentation():
     ranks = {t: i for i, t in enumerate([b"a", b"ab", b"b", b"bab", b"c", b"abc", b"ca", b"aba"])}
     counter = token_counts.UnigramCounter(ranks)
