@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
 from logweave.llm.pieces import forget_pieces, text_groups
-from logweave.llm.storage import stored
+from logweave.llm.storage import stored, stored_for_now
 from logweave.llm.text_blocks import FOLDED, IS_SPACE, TextBlock, text_blocks
 
 #: Shingles of one slice of a group, which one task holds at a time.
@@ -343,34 +343,36 @@ def ngram_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = texts.filter("doc_id IS NOT NULL")
-    described = stored(known.mapInArrow(
-        describe, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary, needless int, signatures array<long>"), "shingles")
+    described_sets = known.mapInArrow(
+        describe, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary, needless int, signatures array<long>")
+    with stored_for_now(described_sets, "shingles") as described:
+        # Equal sets: one node, named by its smallest document.
+        same_set = ["n_shingles", "sum_a", "sum_b"]
+        leaders = stored(described.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"), F.first("sketch").alias("sketch"), F.first("needless").alias("needless")), "sets")
+        nodes = stored(described.select("doc_id", *same_set).join(leaders.drop("sketch", "needless"), same_set, "left")
+                       .select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "nodes")
+        found = stored(signature_pairs(described.select(F.explode("signatures").alias("signature"), F.col("sum_a").alias("held"))), "pairs")
 
-    # Equal sets: one node, named by its smallest document.
-    same_set = ["n_shingles", "sum_a", "sum_b"]
-    leaders = stored(described.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"), F.first("sketch").alias("sketch"), F.first("needless").alias("needless")), "sets")
-    nodes = stored(described.select("doc_id", *same_set).join(leaders.drop("sketch", "needless"), same_set, "left")
-                   .select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "nodes")
+    # Sets that can't do without their crowded signatures are tied to the first such set of each.
+    crowded = found.filter("crowded").select(F.col("a").alias("sum_a"), F.col("b").alias("signature"))
+    bound = crowded.groupBy("sum_a").count().join(leaders, "sum_a").filter(F.col("count") > F.col("needless")).select("sum_a", F.col("leader").alias("a"))
+    crowds = stored(crowded.join(bound, "sum_a").select("a", F.min("a").over(Window.partitionBy("signature")).alias("b")).distinct(), "crowds")
 
-    # Pairs of sets that may link.
+    # Pairs of sets that may link. Two that are tied to the same set already share a block.
     def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "shingles"))
             yield batch.filter(pa.array([may_link(a, b, n, percent) for a, b, n in zip(*columns, strict=True)], pa.bool_())).select(["a", "b"])
 
-    found = stored(signature_pairs(described.select(F.explode("signatures").alias("signature"), F.col("sum_a").alias("held"))), "pairs")
+    hubs = crowds.groupBy(F.col("a").alias("leader")).agg(F.min("b").alias("hub"))
+    known_sets = leaders.join(hubs, "leader", "left")
     pairs = found.filter("NOT crowded")
     for end in ("a", "b"):
-        ends = leaders.select(F.col("sum_a").alias(end), F.col("leader").alias(f"leader_{end}"), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+        ends = known_sets.select(F.col("sum_a").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("leader", "n_shingles", "sketch", "hub")))
         pairs = pairs.join(ends, end)
-    ties = pairs.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"), "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("shingles"))
-
-    # Sets that can't do without their crowded signatures are tied to the first such set of each.
-    crowded = found.filter("crowded").select(F.col("a").alias("sum_a"), F.col("b").alias("signature"))
-    bound = crowded.groupBy("sum_a").count().join(leaders, "sum_a").filter(F.col("count") > F.col("needless")).select("sum_a", F.col("leader").alias("a"))
-    crowds = crowded.join(bound, "sum_a").select("a", F.min("a").over(Window.partitionBy("signature")).alias("b"))
-    ties = ties.mapInArrow(likely, "a long, b long").unionByName(crowds.distinct())
-    blocks = connected_components(ties)
+    apart = pairs.filter("hub_a IS NULL OR hub_b IS NULL OR hub_a <> hub_b")
+    ties = apart.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"), "sketch_a", "sketch_b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("shingles"))
+    blocks = connected_components(ties.mapInArrow(likely, "a long, b long").unionByName(crowds))
 
     # Sets of the documents that share a block, in slices that a task can hold.
     sizes = nodes.filter("doc_id = leader").select("leader", "n_shingles").dropDuplicates(["leader"])

@@ -161,6 +161,18 @@ def test_crowded_signatures_lose_no_link(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in ngram_join.ngram_groups(docs).collect()} == {(i, i - i % 2) for i in range(30)}
 
 
+def test_links_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch, tmp_path):
+    """Each made-up copy has two words of its own. What only the signatures need is gone afterwards."""
+    pick, found, counts = random.Random(5), ngram_join.connected_components, []
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: (counts.append(links.filter("a <> b").distinct().count()), found(links))[1])
+    monkeypatch.setattr("logweave.llm.storage.scratch_dir", lambda _, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    own = [pick.sample(range(150), 2) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(f"x{i}y{k}" if k in at else f"w{k}" for k in range(150))) for i, at in enumerate(own)], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.ngram_groups(docs, size=5, percent=80).collect()} == {0}
+    assert counts[0] < 10 * len(own)
+    assert not list(tmp_path.glob("shingles-*")) and list(tmp_path.glob("nodes-*"))
+
+
 def test_no_task_holds_more_than_two_slices_of_a_block(spark, monkeypatch, tmp_path):
     """Two large families of copies that share passages but are no near duplicates of each other."""
     folder, linked_groups = str(tmp_path), ngram_join.linked_groups
