@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -124,13 +125,13 @@ class PartSignatures:
         return np.concatenate(found)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """For each of some buckets (about as many as shingles), whether it holds an odd number of them.
+def sketch(shingles: np.ndarray, bits: int = 0) -> bytes:
+    """For each of ``bits`` buckets (else about as many as shingles), whether it holds an odd number of them.
 
     Every shingle that only one of two sets has changes one bit, so two sketches
     differ in no more bits than their sets in shingles.
     """
-    bits = min(SKETCH_BITS, max(64, 1 << int(len(shingles)).bit_length()))
+    bits = bits or min(SKETCH_BITS, max(64, 1 << int(len(shingles)).bit_length()))
     held = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((held & 1).astype(bool), bitorder="little").tobytes()
 
@@ -148,13 +149,13 @@ def may_link(a: bytes, b: bytes, shingles: int, percent: int) -> bool:
 class Node:
     """A run of tokens that the sets ``low`` to ``high`` of a sorted list have in common."""
 
-    __slots__ = ("children", "depth", "high", "joined", "low", "most", "least", "run")
+    __slots__ = ("begins", "children", "depth", "high", "least", "low", "most", "run")
 
     def __init__(self, run: np.ndarray, depth: int, low: int, high: int, sizes: np.ndarray):
         self.run, self.depth, self.low, self.high = run, depth, low, high
         self.least, self.most = int(sizes[low:high].min()), int(sizes[low:high].max())
         self.children: list[Node] = []
-        self.joined = high - low == 1
+        self.begins: list[int] = []
 
 
 def prefix_tree(sets: list[np.ndarray]) -> Node:
@@ -174,16 +175,13 @@ def prefix_tree(sets: list[np.ndarray]) -> Node:
             continue
         inner = shared_with_last[node.low + 1:node.high]
         cuts = [node.low, *(node.low + 1 + np.flatnonzero(inner == node.depth)).tolist(), node.high]
+        node.begins = cuts[:-1]
         for low, high in zip(cuts, cuts[1:], strict=False):
             depth = int(shared_with_last[low + 1:high].min()) if high - low > 1 else len(sets[low])
-            if depth > node.depth:
-                child = Node(sets[low][node.depth:depth], depth, low, high, sizes)
-                node.children.append(child)
+            child = Node(sets[low][node.depth:depth], depth, low, high, sizes)
+            node.children.append(child)
+            if depth > node.depth:  # else a set that ends where its node ends
                 waiting.append(child)
-            else:  # a set that ends where its node ends
-                child = Node(sets[low][:0], depth, low, high, sizes)
-                child.joined = True
-                node.children.append(child)
     return root
 
 
@@ -192,8 +190,9 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
     The sets stand in a prefix tree with their commonest tokens first. Each one
     walks the tree and adds up what it has in common with a run once for all
-    sets behind it. It leaves a branch when what remains can't reach the least
-    overlap, or when all of the branch is already in its own group.
+    sets behind it. It enters only branches with sets of other groups whose
+    sketches are close to its own, and leaves one when what remains can't reach
+    the least overlap.
     """
     lengths = [len(s) for s in sets]
     _, token, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -201,55 +200,52 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
     ordered = [np.sort(s) for s in np.split(place[token], np.cumsum(lengths)[:-1])]
     keys = [s.astype(">u4").tobytes() for s in ordered]
-    order = sorted(range(len(sets)), key=keys.__getitem__)
-    group = list(range(len(sets)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
     distinct: list[int] = []
-    for i in order:
-        if distinct and keys[i] == keys[distinct[-1]]:
-            group[i] = distinct[-1]
-        else:
+    row_of = np.empty(len(sets), np.int64)
+    for i in sorted(range(len(sets)), key=keys.__getitem__):
+        if not distinct or keys[i] != keys[distinct[-1]]:
             distinct.append(i)
+        row_of[i] = len(distinct) - 1
     rows = [ordered[i] for i in distinct]
     root, present = prefix_tree(rows), np.zeros(len(counts), bool)
-
-    def walk(row: int) -> None:
-        own, me = rows[row], distinct[row]
-        waiting = [(root, 0, False)]  # a node, the overlap before it, and whether its children are done
+    sizes, group = np.array([len(r) for r in rows]), np.arange(len(rows))
+    bits = min(SKETCH_BITS, max(64, 2 << int(sizes.mean()).bit_length()))
+    sketches = np.frombuffer(b"".join(sketch(sets[i], bits) for i in distinct), np.uint64).reshape(len(rows), -1).T.copy()
+
+    def likely(row: int) -> list[int]:
+        """Later rows of other groups that may link with this one."""
+        size, others = sizes[row], sizes[row + 1:]
+        differ = np.bitwise_count(sketches[:, row + 1:] ^ sketches[:, row, None]).sum(axis=0, dtype=np.int32)
+        near = (100 + percent) * differ <= (100 - percent) * (others + size)
+        near &= (group[row + 1:] != group[row]) & (100 * np.minimum(others, size) >= percent * np.maximum(others, size))
+        return (np.flatnonzero(near) + row + 1).tolist()
+
+    def walk(row: int, wanted: list[int]) -> None:
+        own = rows[row]
+        waiting = [(root, 0, 0, len(wanted))]  # a node, the overlap before it, and which of the wanted rows it holds
         while waiting:
-            node, overlap, done = waiting.pop()
-            if done:
-                if all(c.joined for c in node.children):
-                    node.joined = len({top(distinct[c.low]) for c in node.children}) == 1
-                continue
-            if node.high <= row or (node.joined and top(distinct[node.low]) == top(me)):
-                continue
-            if 100 * min(len(own), node.most) < percent * max(len(own), node.least):
-                continue
+            node, overlap, first, last = waiting.pop()
             if len(node.run):
                 overlap += int(np.count_nonzero(present[node.run]))
                 left = min(len(own) - int(np.searchsorted(own, node.run[-1], "right")), node.most - node.depth)
                 if (100 + percent) * (overlap + left) < percent * (len(own) + node.least):
                     continue
             if not node.children:
-                if node.low != row and (100 + percent) * overlap >= percent * (len(own) + node.depth):
-                    group[top(distinct[node.low])] = top(me)
+                if group[node.low] != group[row] and (100 + percent) * overlap >= percent * (len(own) + node.depth):
+                    group[group == group[node.low]] = group[row]
                 continue
-            if not node.joined:
-                waiting.append((node, overlap, True))
-            waiting.extend((child, overlap, False) for child in reversed(node.children))
+            while first < last:
+                child = node.children[bisect_right(node.begins, wanted[first]) - 1]
+                end = bisect_left(wanted, child.high, first, last)
+                waiting.append((child, overlap, first, end))
+                first = end
 
     for row, own in enumerate(rows):
-        present[own] = True
-        walk(row)
-        present[own] = False
-    return np.array([top(i) for i in range(len(sets))])
+        if wanted := likely(row):
+            present[own] = True
+            walk(row, wanted)
+            present[own] = False
+    return group[row_of]
 
 
 def only_likely(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> DataFrame:

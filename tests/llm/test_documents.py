@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import sys
 import uuid
 import zlib
 
@@ -197,6 +198,23 @@ def test_a_long_chain_of_growing_copies_is_one_group():
     assert len(set(labels.tolist())) == 1
 
 
+def test_unlike_sets_of_a_block_cost_no_work_in_pairs():
+    """Made-up sets with a third in common; every other one has a near copy. Work is counted in function calls."""
+    def calls(count):
+        sets = [np.array([*range(50), *range(1000 * (i // 2 + 1), 1000 * (i // 2 + 1) + 100), 10**9 + i], np.uint64) for i in range(count)]
+        sets, found = [ngram_join.spread(s) for s in sets], []
+        before = sys.getprofile()
+        sys.setprofile(lambda *_: found.append(1))
+        try:
+            labels = ngram_join.linked_groups(sets, 85)
+        finally:
+            sys.setprofile(before)
+        assert all((labels[i] == labels[j]) == (i // 2 == j // 2) for i in range(count) for j in range(i))
+        return len(found)
+
+    assert calls(400) < 2.5 * calls(200)
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 100)
     rng = np.random.default_rng(2)
