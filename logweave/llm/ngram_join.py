@@ -251,23 +251,14 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def only_likely(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> DataFrame:
     """The rows of ``docs`` (doc_id, text) that may be among the nodes ``wanted``, so that few texts are shuffled.
 
-    A bitmap of hashed ids, of the same size for any input, passes all wanted rows and a few others.
+    A table of hashed ids, 64 to a row and no larger for any input, passes all
+    wanted rows and a few others. It is a join, as a second Python step in a task
+    would keep one more Python worker, with all that it remembers, on each core.
     """
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
-    marked = wanted.select(place("node").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-    bitmap = np.zeros(bits + 1, bool)
-    for row in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")).collect():
-        found = np.unpackbits(np.frombuffer(row.map, np.uint8), bitorder="little").astype(bool)
-        start = (row.bucket - 1) * len(found) + 1
-        bitmap[start:start + len(found)] = found[:bits + 1 - start]
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy()
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (7 - (at & 7))) & 1 == 1)).select(["doc_id", "text"])
-
-    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(keep, docs.select("doc_id", "text").schema)
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
+    word, bit = lambda c: F.shiftright(place(c), 6), lambda c: (place(c) % 64).cast("int")
+    marks = wanted.groupBy(word("node").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit("node"))).alias("marks"))
+    return docs.join(F.broadcast(marks), word("doc_id") == F.col("word")).filter(F.getbit("marks", bit("doc_id")) == 1).select("doc_id", "text")
 
 
 def paired_slices(members: DataFrame, links: DataFrame) -> DataFrame:

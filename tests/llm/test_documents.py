@@ -198,6 +198,14 @@ def test_a_long_chain_of_growing_copies_is_one_group():
     assert len(set(labels.tolist())) == 1
 
 
+def test_texts_of_a_block_are_picked_without_a_python_step(spark):
+    docs = spark.range(-500, 1_500).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    picked = ngram_join.only_likely(docs, spark.range(-500, 1_500, 7).withColumnRenamed("id", "node"))
+    found = {r.doc_id: r.text for r in picked.collect()}
+    assert set(range(-500, 1_500, 7)) <= set(found) and len(found) < 300 and all(t == f"text {i}" for i, t in found.items())
+    assert "InArrow" not in picked._jdf.queryExecution().toString()
+
+
 def test_unlike_sets_of_a_block_cost_no_work_in_pairs():
     """Made-up sets with a third in common; every other one has a near copy. Work is counted in function calls."""
     def calls(count):
